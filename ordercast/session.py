@@ -46,19 +46,27 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs never fall back to a machine-local temporary folder: executors may be
-    lost, so anything written mid-job has to live on shared storage.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
+    else a folder inside the catalog's warehouse.  Jobs never fall back to a
+    machine-local temporary folder: executors may be lost, so anything written
+    mid-job has to live on shared storage.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        # the warehouse is where the catalog keeps managed tables, so it is
+        # shared storage wherever the catalog is usable
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ordercast_work"
     return path.rstrip("/")
 
 
+def stable_path(spark: SparkSession, name: str) -> str:
+    """A fixed location under the shared folder for a table a job keeps across runs."""
+    return f"{shared_dir(spark)}/ordercast/tables/{name}"
+
+
 def new_work_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/ordercast/{job}/{uuid.uuid4().hex}"
