@@ -61,7 +61,8 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*ROLLUP_COLUMNS)
 
 
-def _rollup_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -71,7 +72,7 @@ def _rollup_exists(spark: SparkSession, path: str) -> bool:
 def _write_days(df: DataFrame, path: str) -> None:
     """Replace exactly the days present in ``df`` (dynamic partition overwrite)."""
     (df.withColumn("day", F.to_date("ds")).select(*ROLLUP_COLUMNS, "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
@@ -96,7 +97,7 @@ def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
     source reproduces the same table; a run that fails before the final write
     leaves the stored table as it was.
     """
-    exists = _rollup_exists(spark, path)
+    exists = path_exists(spark, path)
     mark = None
     if exists:
         mark = read_rollup(spark, path).agg(F.max("ds")).first()[0]
@@ -141,7 +142,7 @@ def sync_raw_mirror(spark: SparkSession, source: DataFrame, path: str,
     rewritten; a rerun or a restart after a failed run finds nothing new to copy.
     Returns the rows appended in this run.
     """
-    exists = _rollup_exists(spark, path)
+    exists = path_exists(spark, path)
     if exists:
         target = spark.read.parquet(path)
         fresh = new_rows(source, target, cols)

@@ -9,21 +9,23 @@ from ..functions.text import status_key, trimmed
 from ..functions.timecols import month_start
 from .partners import assign_partner
 from .ranking import count_smaller
+from ..sources.tables import ROW_ORDER
 from .transactions import current_versions
 
 
 def order_documents(txn: DataFrame, doc_codes: DataFrame, lookup: DataFrame,
                     ts: str = "source_insert_date") -> DataFrame:
-    """Current version of every order document, labelled with its partner.
+    """One row per order document, labelled with its partner.
 
-    Order types are those flagged ``is_order`` in the document-type table (a
-    fixed table of a dozen rows, so it is broadcast).  ``txn`` must carry
-    ``_row_order``; the amount comes from the row last in stored order.
+    Rows with a known time and an order type (flagged ``is_order`` in the
+    document-type table, a fixed table of a dozen rows, so it is broadcast)
+    are reduced to the last one per ``txn_id`` in stored order, which supplies
+    the amount.  ``txn`` must carry ``_row_order``.
     """
-    cur = current_versions(txn).where(F.col(ts).isNotNull())
     kinds = doc_codes.where(F.col("is_order")).select(F.col("doc_code").alias("_code"))
-    orders = cur.join(F.broadcast(kinds), trimmed(cur["doc_code"]) == kinds["_code"], "left_semi")
-    return assign_partner(orders, lookup, "sender", day=F.to_date(ts))
+    rows = (txn.where(F.col(ts).isNotNull())
+            .join(F.broadcast(kinds), trimmed(txn["doc_code"]) == kinds["_code"], "left_semi"))
+    return assign_partner(current_versions(rows), lookup, "sender", day=F.to_date(ts))
 
 
 def order_history(orders: DataFrame, ts: str = "source_insert_date") -> DataFrame:
@@ -80,9 +82,15 @@ def rfm_scores(history: DataFrame, as_of: str, quantiles: int = 5) -> DataFrame:
 def failure_rates(txn: DataFrame, lookup: DataFrame, ts: str = "source_insert_date") -> DataFrame:
     """Monthly share of each partner's documents whose current status is FAILED.
 
-    ``txn`` must carry ``_row_order``.  NULL status is not failed.
+    A document counts when one of its rows has a time; its status is that of
+    its row last in stored order.  ``txn`` must carry ``_row_order``.  NULL
+    status is not failed.
     """
-    cur = current_versions(txn).where(F.col(ts).isNotNull())
+    cur = (txn.groupBy("txn_id")
+           .agg(F.max_by("status", ROW_ORDER).alias("status"),
+                F.max_by("sender", ROW_ORDER).alias("sender"),
+                F.max(ts).alias(ts))
+           .where(F.col(ts).isNotNull()))
     mapped = assign_partner(cur, lookup, "sender", day=F.to_date(ts))
     failed = F.coalesce(status_key("status") == F.lit("FAILED"), F.lit(False))
     return (mapped.groupBy("tp_code", month_start(ts).alias("month"))
