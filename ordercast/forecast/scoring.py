@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.holidays import with_holidays
+from ..functions.fourier import DEFAULT_SEASONS, feature_names
+from ..functions.holidays import HOLIDAY_NAMES, with_holidays
 from ..functions.timecols import add_hours, epoch_days, hour_sequence, seconds_between
 
 # Two-sided normal quantile for a 70% interval: Phi^-1(0.85).
@@ -28,6 +29,49 @@ SEASON_NAMES = ("daily", "monthly", "weekly", "yearly")
 _NAME_RE = r"^(.*)_(sin|cos)_([0-9]+)$"
 
 
+# The standard layout: default seasons, then US federal holidays.  Models in
+# this layout (or a subset of it, e.g. without the monthly season) are scored
+# with unrolled column arithmetic that stays inside whole-stage code
+# generation; any other layout uses the generic array-function path.
+CANON_NAMES = feature_names(DEFAULT_SEASONS, HOLIDAY_NAMES)
+CANON_SEASON = ([s.name for s in DEFAULT_SEASONS for _ in range(2 * s.fourier_order)]
+                + [None] * len(HOLIDAY_NAMES))
+_CANON_PERIOD = {s.name: s.period_days for s in DEFAULT_SEASONS}
+
+
+def _canonical_columns(d: Column, holidays: Column) -> list[Column]:
+    cols = []
+    for s in DEFAULT_SEASONS:
+        for n in range(1, s.fourier_order + 1):
+            angle = d * F.lit(2.0 * math.pi * n / s.period_days)
+            cols.append(F.sin(angle))
+            cols.append(F.cos(angle))
+    for h in HOLIDAY_NAMES:
+        cols.append(F.array_contains(holidays, F.lit(h)).cast("double"))
+    return cols
+
+
+def _with_canonical_beta(models: DataFrame) -> DataFrame:
+    """Add ``_fast`` (the model fits the standard layout) and ``_bc`` (beta in that layout)."""
+    canon = F.array(*[F.lit(n) for n in CANON_NAMES])
+    in_layout = F.forall("feature_names", lambda n: F.array_contains(canon, n))
+    periods_ok = F.forall("seasons", lambda x: F.coalesce(
+        F.element_at(F.create_map(*[v for k, p in _CANON_PERIOD.items() for v in (F.lit(k), F.lit(p))]),
+                     x["name"]) == x["period_days"], F.lit(False)))
+    by_name = F.map_from_arrays("feature_names", "beta")
+    bc = F.transform(canon, lambda n: F.coalesce(F.element_at(by_name, n), F.lit(0.0)))
+    fast = in_layout & periods_ok & (F.size("feature_names") == F.size("beta"))
+    return models.withColumn("_fast", F.coalesce(fast, F.lit(False))).withColumn(
+        "_bc", F.when(F.col("_fast"), bc))
+
+
+def _dot(cols: list[Column], idx: list[int]) -> Column:
+    acc = F.lit(0.0)
+    for i in idx:
+        acc = acc + cols[i] * F.col("_bc")[i]
+    return acc
+
+
 def compile_features(models: DataFrame) -> DataFrame:
     """Add ``_feat``: one struct per feature with everything needed to evaluate it."""
     def spec(name, b):
@@ -57,6 +101,19 @@ def seasonal_sum(season: str | None = None, holidays_only: bool = False) -> Colu
     """``X.beta`` restricted to one season, to holidays, or over all features."""
     d = F.col("_d")
     hol = F.col("_holidays")
+    canon = _canonical_columns(d, hol)
+    if holidays_only:
+        idx = [i for i, s in enumerate(CANON_SEASON) if s is None]
+    elif season is not None:
+        idx = [i for i, s in enumerate(CANON_SEASON) if s == season]
+    else:
+        idx = list(range(len(CANON_NAMES)))
+    return F.when(F.col("_fast"), _dot(canon, idx)).otherwise(_generic_sum(season, holidays_only))
+
+
+def _generic_sum(season: str | None, holidays_only: bool) -> Column:
+    d = F.col("_d")
+    hol = F.col("_holidays")
 
     def keep(f):
         if holidays_only:
@@ -96,32 +153,60 @@ def half_width(z: float = Z_70) -> Column:
     return F.lit(z) * F.col("y_scale") * F.sqrt(var)
 
 
-def prepare(frame: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join frame rows to their model and add ``_t``, ``_d``, ``_holidays`` and ``_feat``.
+def _named(season: str):
+    return lambda x: x["name"] == F.lit(season)
 
-    The join is on the series keys; Catalyst broadcasts the model table when
-    its measured size allows and shuffles it otherwise.
+
+MODEL_SCORING_COLUMNS = ["t_start", "t_span_seconds", "y_scale", "k", "m", "sigma_obs",
+                         "changepoints", "delta", "cap", "floor"]
+
+
+def model_side(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The model columns scoring needs, compiled once per model row.
+
+    Models in the standard layout carry their coefficients as ``_bc`` and no
+    feature specs, so little travels with each scored row.
     """
     keys = list(keys)
     for c in ("cap", "floor"):
         if c not in models.columns:
             models = models.withColumn(c, F.lit(None).cast("double"))
-    mod = compile_features(models)
-    j = frame.join(mod, keys, "inner")
-    j = j.withColumn("_t", seconds_between("t_start", "ds") / F.col("t_span_seconds").cast("double"))
-    j = j.withColumn("_d", epoch_days("ds"))
-    return with_holidays(j, "ds", out="_holidays")
+    mod = _with_canonical_beta(compile_features(models))
+    has = [F.exists("seasons", _named(s)).alias(f"_has_{s}") for s in SEASON_NAMES]
+    return mod.select(*keys, *MODEL_SCORING_COLUMNS, "_fast", "_bc",
+                      F.when(~F.col("_fast"), F.col("_feat")).alias("_feat"), *has)
 
 
-def score(frame: DataFrame, models: DataFrame, keys: Sequence[str] = ("tp_code",),
-          z: float = Z_70) -> DataFrame:
-    """Point forecast and interval for each frame row: ``keys, ds, yhat, yhat_lower, yhat_upper``.
+def _decorate(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("_t", seconds_between("t_start", "ds") / F.col("t_span_seconds").cast("double"))
+    rows = rows.withColumn("_d", epoch_days("ds"))
+    return with_holidays(rows, "ds", out="_holidays")
 
-    Extra frame columns are kept.  No clipping; NULL ``sigma_obs`` gives NULL bounds.
+
+def prepare(frame: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join frame rows to their model and add ``_t``, ``_d`` and ``_holidays``.
+
+    The join is on the series keys; Catalyst broadcasts the model table when
+    its measured size allows and shuffles it otherwise.
     """
-    keys = list(keys)
-    extra = [c for c in frame.columns if c not in keys + ["ds"]]
-    j = prepare(frame, models, keys)
+    return _decorate(frame.join(model_side(models, keys), list(keys), "inner"))
+
+
+def _horizon_rows(models: DataFrame, keys: Sequence[str], periods: int) -> DataFrame:
+    """Model rows expanded in place to every hour they cover (no join).
+
+    The model table is small, so adaptive execution would pack it into one
+    partition; it is spread over an explicit number of partitions first, so
+    the expansion and scoring run in parallel.
+    """
+    end = add_hours(F.timestamp_add("SECOND", F.col("t_span_seconds"), F.col("t_start")), periods)
+    spark = models.sparkSession
+    spread = model_side(models, keys).repartition(max(2 * spark.sparkContext.defaultParallelism, 1), *keys)
+    rows = spread.withColumn("ds", F.explode(hour_sequence("t_start", end)))
+    return _decorate(rows)
+
+
+def _score_rows(j: DataFrame, keys: list[str], extra: list[str], z: float) -> DataFrame:
     j = j.withColumn("_g", trend()).withColumn("_xb", seasonal_sum())
     yhat = F.col("y_scale") * F.col("_g") * (F.lit(1.0) + F.col("_xb"))
     j = j.withColumn("yhat", yhat).withColumn("_w", half_width(z))
@@ -130,23 +215,51 @@ def score(frame: DataFrame, models: DataFrame, keys: Sequence[str] = ("tp_code",
                     (F.col("yhat") + F.col("_w")).alias("yhat_upper"))
 
 
-def components(frame: DataFrame, models: DataFrame, keys: Sequence[str] = ("tp_code",),
-               seasons: Sequence[str] = SEASON_NAMES) -> DataFrame:
-    """Trend, per-season and holiday contributions; they add up to ``yhat``.
+def score(frame: DataFrame, models: DataFrame, keys: Sequence[str] = ("tp_code",),
+          z: float = Z_70) -> DataFrame:
+    """Point forecast and interval for each frame row: ``keys, ds, yhat, yhat_lower, yhat_upper``.
 
-    A season the model does not have is NULL.
+    Extra frame columns are kept.  No clipping; NULL ``sigma_obs`` gives NULL bounds.
     """
     keys = list(keys)
-    j = prepare(frame, models, keys).withColumn("_g", trend())
+    extra = [c for c in frame.columns if c not in keys + ["ds"]]
+    return _score_rows(prepare(frame, models, keys), keys, extra, z)
+
+
+def score_history_and_horizon(models: DataFrame, keys: Sequence[str] = ("tp_code",), periods: int = 500,
+                              z: float = Z_70) -> DataFrame:
+    """Score every hour from ``t_start`` to ``t_start + t_span + periods`` hours of each model."""
+    keys = list(keys)
+    return _score_rows(_horizon_rows(models, keys, periods), keys, [], z)
+
+
+def _component_rows(j: DataFrame, keys: list[str], seasons: Sequence[str]) -> DataFrame:
+    j = j.withColumn("_g", trend())
     scale = F.col("y_scale") * F.col("_g")
-    cols = [(scale).alias("trend")]
+    cols = [scale.alias("trend")]
     for s in seasons:
-        has = F.exists("seasons", lambda x: x["name"] == F.lit(s))
-        cols.append(F.when(has, scale * seasonal_sum(season=s)).alias(s))
+        cols.append(F.when(F.col(f"_has_{s}"), scale * seasonal_sum(season=s)).alias(s))
     cols.append((scale * seasonal_sum(holidays_only=True)).alias("holidays"))
     return j.select(*keys, "ds", *cols)
 
 
+def components(frame: DataFrame, models: DataFrame, keys: Sequence[str] = ("tp_code",),
+               seasons: Sequence[str] = SEASON_NAMES) -> DataFrame:
+    """Trend, per-season and holiday contributions; they add up to ``yhat``.
+
+    A season the model does not have is NULL.
+    """
+    keys = list(keys)
+    return _component_rows(prepare(frame, models, keys), keys, seasons)
+
+
+def components_history_and_horizon(models: DataFrame, keys: Sequence[str] = ("tp_code",),
+                                   periods: int = 500, seasons: Sequence[str] = SEASON_NAMES) -> DataFrame:
+    """Components over every hour each model covers plus ``periods`` hours."""
+    keys = list(keys)
+    return _component_rows(_horizon_rows(models, keys, periods), keys, seasons)
+
+
 def history_and_horizon(models: DataFrame, keys: Sequence[str] = ("tp_code",),
                         periods: int = 500) -> DataFrame:
     """Every hour from each model's ``t_start`` to ``t_start + t_span + periods`` hours."""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trimmed
+from ..functions.timecols import month_start
 from ..session import new_work_path
 from pyspark.sql import types as T
 
@@ -55,9 +56,18 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] = ROLLUP_COLUMNS) -> DataFr
     return df.select(*cols).distinct()
 
 
+# The stored rollup is partitioned by month: one partition holds at most
+# senders x 744 hours, so a sync rewrites little and files stay large.
+PARTITION = "month"
+
+
+def partition_of(ds) -> "F.Column":
+    return month_start(ds)
+
+
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rollup (``sender, ds, orders``) of a day-partitioned folder."""
-    schema = T.StructType(TXN_STATS_SCHEMA.fields + [T.StructField("day", T.DateType())])
+    """The stored rollup (``sender, ds, orders``) of a month-partitioned folder."""
+    schema = T.StructType(TXN_STATS_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
     return spark.read.schema(schema).parquet(path).select(*ROLLUP_COLUMNS)
 
 
@@ -69,16 +79,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_days(df: DataFrame, path: str) -> None:
-    """Replace exactly the days present in ``df`` (dynamic partition overwrite)."""
-    (df.withColumn("day", F.to_date("ds")).select(*ROLLUP_COLUMNS, "day")
-     .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def write_partitions(df: DataFrame, path: str) -> None:
+    """Replace exactly the months present in ``df`` (dynamic partition overwrite)."""
+    (df.withColumn(PARTITION, partition_of("ds")).select(*ROLLUP_COLUMNS, PARTITION)
+     .repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
 
 
 def create_rollup(rollup: DataFrame, path: str) -> None:
-    """Store an existing rollup (for example one loaded elsewhere) as a day-partitioned table."""
-    _write_days(normalize_rollup(rollup), path)
+    """Store an existing rollup (for example one loaded elsewhere) as a month-partitioned table."""
+    write_partitions(normalize_rollup(rollup), path)
 
 
 def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
@@ -89,9 +99,9 @@ def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
     2. Recount distinct documents per trimmed sender and hour from source rows
        with ``ts >= mark`` (a pushed-down filter; rows before the mark are
        ignored even if they arrived late).
-    3. The new content of every day from the mark's day on is the stored hours
-       before the mark plus the recount; it is staged in the shared folder and
-       then replaces exactly those days.  Older days are untouched.
+    3. The new content of every month from the mark's month on is the stored
+       hours before the mark plus the recount; it is staged in the shared
+       folder and then replaces exactly those months.  Older months are untouched.
 
     With no stored rollup every hour is counted.  Rerunning with an unchanged
     source reproduces the same table; a run that fails before the final write
@@ -110,11 +120,11 @@ def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
     else:
         mark_lit = F.lit(mark).cast("timestamp_ntz")
         kept = (read_rollup(spark, path)
-                .where((F.to_date("ds") >= F.to_date(mark_lit)) & (F.col("ds") < mark_lit)))
+                .where((partition_of("ds") >= partition_of(mark_lit)) & (F.col("ds") < mark_lit)))
         changed = kept.unionByName(recount)
     stage = new_work_path(spark, "rollup_stage")
     changed.write.parquet(stage)
-    _write_days(spark.read.parquet(stage), path)
+    write_partitions(spark.read.parquet(stage), path)
     return read_rollup(spark, path)
 
 

@@ -94,19 +94,28 @@ def refit_from_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     series = t.partner_series()
-    cfg = ModelConfig()
-    saved = SC.latest_models(t.saved_models())
+    return refit(series, SC.latest_models(t.saved_models()), "refit_models").select(
+        "tp_code", "warm", "k", "m", "sigma_obs", "changepoints", "delta", "beta", "feature_names", "status")
+
+
+def warm_starts(series: DataFrame, previous: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """Previous parameters usable as starting values: same feature names and the
+    changepoint count this fit gives the series."""
     n = series.groupBy("tp_code").agg(F.count(F.lit(1)).alias("_n"))
     h = F.floor(F.lit(cfg.changepoint_range) * F.col("_n"))
     expected = F.greatest(F.least(F.lit(cfg.n_changepoints), h - 1), F.lit(0))
     names = F.array(*[F.lit(x) for x in cfg.feature_names])
-    warm = (saved.join(n, "tp_code")
+    return (previous.join(n, "tp_code")
             .where((F.col("feature_names") == names) & (F.size("changepoints") == expected))
             .select("tp_code", "k", "m", "sigma_obs", "delta", "beta"))
-    models = _materialize(fit_models(series, ["tp_code"], cfg, warm_start=warm), "refit_models")
+
+
+def refit(series: DataFrame, previous: DataFrame, job: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """Fit every series, warm-started where ``previous`` has usable parameters; adds ``warm``."""
+    warm = warm_starts(series, previous, cfg)
+    models = _materialize(fit_models(series, ["tp_code"], cfg, warm_start=warm), job)
     flagged = models.join(warm.select("tp_code", F.lit(True).alias("warm")), "tp_code", "left")
-    return flagged.select("tp_code", F.coalesce("warm", F.lit(False)).alias("warm"), "k", "m", "sigma_obs",
-                          "changepoints", "delta", "beta", "feature_names", "status")
+    return flagged.withColumn("warm", F.coalesce("warm", F.lit(False)))
 
 
 def backtest_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

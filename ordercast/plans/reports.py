@@ -27,14 +27,12 @@ def _latest(spark, data_dir):
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecast with a 70% interval from each partner's latest saved model."""
-    models = _latest(spark, data_dir)
-    return SC.score(SC.history_and_horizon(models), models)
+    return SC.score_history_and_horizon(_latest(spark, data_dir))
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, season and holiday parts of each saved-model forecast."""
-    models = _latest(spark, data_dir)
-    return SC.components(SC.history_and_horizon(models), models)
+    return SC.components_history_and_horizon(_latest(spark, data_dir))
 
 
 def significant_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:

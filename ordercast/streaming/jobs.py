@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trimmed
 from ..functions.timecols import hour_start
-from ..operators.ingest import ROLLUP_COLUMNS, path_exists, read_rollup
+from ..operators.ingest import partition_of, path_exists, read_rollup, write_partitions
 from ..sources.tables import EDI_TXN_SCHEMA, TXN_COLUMNS
 
 
@@ -30,7 +30,7 @@ def read_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def upsert_hours(batch: DataFrame, batch_id: int, table_path: str, stage_root: str) -> None:
-    """Replace the changed hours in the day-partitioned rollup at ``table_path``.
+    """Replace the changed hours in the month-partitioned rollup at ``table_path``.
 
     The batch carries absolute counts from the streaming state, so replaying
     a batch after a failure writes the same values again.  The merged days
@@ -39,18 +39,16 @@ def upsert_hours(batch: DataFrame, batch_id: int, table_path: str, stage_root: s
     spark = batch.sparkSession
     changed = batch.select("sender", "ds", "orders")
     if path_exists(spark, table_path):
-        days = changed.select(F.to_date("ds").alias("_day")).distinct()
+        parts = changed.select(partition_of("ds").alias("_part")).distinct()
         current = read_rollup(spark, table_path)
-        kept = (current.join(days, F.to_date(current["ds"]) == days["_day"], "left_semi")
+        kept = (current.join(parts, partition_of(current["ds"]) == parts["_part"], "left_semi")
                 .join(changed.select("sender", "ds"), ["sender", "ds"], "left_anti"))
         merged = kept.unionByName(changed)
     else:
         merged = changed
     stage = f"{stage_root}/batch={batch_id}"
     merged.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).withColumn("day", F.to_date("ds")).select(*ROLLUP_COLUMNS, "day")
-     .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
+    write_partitions(spark.read.parquet(stage), table_path)
 
 
 def stream_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str, stage_root: str,
