@@ -56,13 +56,13 @@ def stream_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str, st
     """Keep distinct-document counts per trimmed sender and hour current in a table.
 
     Each document counts once however often it is re-delivered or updated
-    (streaming de-duplication on ``txn_id``), and late rows count however late
+    (streaming de-duplication on sender, hour and ``txn_id``), and late rows count however late
     (no watermark: the hour's state stays open).  Changed hours are upserted
     into ``table_path`` by ``foreachBatch``.  Returns the started query.
     """
     docs = (stream.where((trimmed("doc_code") == F.lit(doc_code)) & F.col("source_insert_date").isNotNull())
             .select(trimmed("sender").alias("sender"), hour_start("source_insert_date").alias("ds"), "txn_id")
-            .dropDuplicates(["txn_id"]))
+            .dropDuplicates(["sender", "ds", "txn_id"]))
     counts = docs.groupBy("sender", "ds").agg(F.count(F.lit(1)).alias("orders"))
     w = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda df, bid: upsert_hours(df, bid, table_path, stage_root))
@@ -82,7 +82,7 @@ def stream_watermarked_counts(stream: DataFrame, out_path: str, checkpoint: str,
             .select(trimmed("sender").alias("sender"),
                     F.col("source_insert_date").cast("timestamp").alias("event_time"), "txn_id")
             .withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(["txn_id"]))
+            .dropDuplicatesWithinWatermark(["sender", "txn_id"]))
     counts = (docs.groupBy(F.window("event_time", "1 hour"), "sender")
               .agg(F.count(F.lit(1)).alias("orders"))
               .select("sender", F.col("window.start").cast("timestamp_ntz").alias("ds"), "orders"))
