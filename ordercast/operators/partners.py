@@ -31,12 +31,12 @@ def assign_partner(df: DataFrame, lookup: DataFrame, sender: str = "sender",
     ids, or outside every validity period, are dropped (inner join).
     """
     day_col = day if day is not None else F.to_date(F.col("ds"))
-    left = df.withColumn("_day", day_col).withColumn("_sid", trimmed(sender))
-    lk = lookup.select(F.col("edi_id").alias("_edi"), F.col("valid_from").alias("_vf"),
-                       F.col("valid_to").alias("_vt"), "tp_code")
-    cond = ((left["_sid"] == lk["_edi"]) & (lk["_vf"] <= left["_day"])
-            & (lk["_vt"].isNull() | (left["_day"] < lk["_vt"])))
-    out = left.join(lk, cond, "inner").drop("_day", "_sid", "_edi", "_vf", "_vt")
+    left = df.withColumn("_ap_day", day_col).withColumn("_ap_sid", trimmed(sender))
+    lk = lookup.select(F.col("edi_id").alias("_ap_edi"), F.col("valid_from").alias("_ap_vf"),
+                       F.col("valid_to").alias("_ap_vt"), "tp_code")
+    cond = ((left["_ap_sid"] == lk["_ap_edi"]) & (lk["_ap_vf"] <= left["_ap_day"])
+            & (lk["_ap_vt"].isNull() | (left["_ap_day"] < lk["_ap_vt"])))
+    out = left.join(lk, cond, "inner").drop("_ap_day", "_ap_sid", "_ap_edi", "_ap_vf", "_ap_vt")
     return out if keep_sender else out.drop(sender)
 
 

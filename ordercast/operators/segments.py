@@ -28,12 +28,26 @@ def order_documents(txn: DataFrame, doc_codes: DataFrame, lookup: DataFrame,
     return assign_partner(current_versions(rows), lookup, "sender", day=F.to_date(ts))
 
 
-def order_history(orders: DataFrame, ts: str = "source_insert_date") -> DataFrame:
-    """Per partner: first and last order time, number of orders, summed amount."""
-    return (orders.groupBy("tp_code")
-            .agg(F.min(ts).alias("first_order"), F.max(ts).alias("last_order"),
-                 F.count(F.lit(1)).alias("orders"),
-                 F.coalesce(F.sum("amount"), F.lit(0.0)).alias("monetary")))
+def order_history(txn: DataFrame, doc_codes: DataFrame, lookup: DataFrame,
+                  ts: str = "source_insert_date") -> DataFrame:
+    """Per partner: first and last order time, number of orders, summed amount.
+
+    Orders are first reduced to one row per trimmed sender and day (the
+    partner of an id is fixed within a day), so the join to the partner
+    lookup sees a few rows per sender-day, never a hot sender's documents.
+    """
+    kinds = doc_codes.where(F.col("is_order")).select(F.col("doc_code").alias("_code"))
+    rows = (txn.where(F.col(ts).isNotNull())
+            .join(F.broadcast(kinds), trimmed(txn["doc_code"]) == kinds["_code"], "left_semi"))
+    docs = current_versions(rows)
+    daily = (docs.groupBy(trimmed("sender").alias("sender"), F.to_date(ts).alias("_day"))
+             .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"),
+                  F.sum("amount").alias("_amount")))
+    mapped = assign_partner(daily, lookup, "sender", day=F.col("_day"))
+    return (mapped.groupBy("tp_code")
+            .agg(F.min("_first").alias("first_order"), F.max("_last").alias("last_order"),
+                 F.sum("_n").alias("orders"),
+                 F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("monetary")))
 
 
 def segment_partners(history: DataFrame, as_of: str, churn_days: int = 365,
@@ -91,8 +105,11 @@ def failure_rates(txn: DataFrame, lookup: DataFrame, ts: str = "source_insert_da
                 F.max_by("sender", ROW_ORDER).alias("sender"),
                 F.max(ts).alias(ts))
            .where(F.col(ts).isNotNull()))
-    mapped = assign_partner(cur, lookup, "sender", day=F.to_date(ts))
     failed = F.coalesce(status_key("status") == F.lit("FAILED"), F.lit(False))
-    return (mapped.groupBy("tp_code", month_start(ts).alias("month"))
-            .agg(F.count(F.lit(1)).alias("docs"), F.count_if(failed).alias("failed"))
+    # one row per sender-day before the partner join (see order_history)
+    daily = (cur.groupBy(trimmed("sender").alias("sender"), F.to_date(ts).alias("_day"))
+             .agg(F.count(F.lit(1)).alias("_docs"), F.count_if(failed).alias("_failed")))
+    mapped = assign_partner(daily, lookup, "sender", day=F.col("_day"))
+    return (mapped.groupBy("tp_code", month_start("_day").alias("month"))
+            .agg(F.sum("_docs").alias("docs"), F.sum("_failed").alias("failed"))
             .withColumn("rate", F.col("failed") / F.col("docs")))

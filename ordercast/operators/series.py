@@ -79,9 +79,16 @@ def future_frame(series: DataFrame, keys: Sequence[str] = ("tp_code",), ts: str
 
 
 def time_split(series: DataFrame, keys: Sequence[str] = ("tp_code",), ts: str = "ds",
-               test_size: float = 0.2) -> DataFrame:
-    """Label the last ``ceil(test_size * n)`` rows of each series 'test', the rest 'train'."""
+               test_size: float = 0.2, by: str = "time") -> DataFrame:
+    """Label the last ``ceil(test_size * n)`` rows of each series 'test', the rest 'train'.
+
+    ``by="random"`` instead puts a row in 'test' by a hash of its key and time
+    (stable across runs, but it leaks the future into training).
+    """
     keys = list(keys)
+    if by == "random":
+        u = (F.abs(F.xxhash64(*keys, ts)) % F.lit(1_000_000)) / F.lit(1_000_000.0)
+        return series.withColumn("split", F.when(u < test_size, "test").otherwise("train"))
     w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
     wn = Window.partitionBy(*keys)
     n_test = F.ceil(F.lit(test_size) * F.count(F.lit(1)).over(wn))

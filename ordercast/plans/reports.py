@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..forecast import scoring as SC
+from ..forecast.store import load_models, save_models
 from ..operators import evaluation as E
 from ..operators import segments as SG
 from ..session import stable_path
@@ -100,8 +101,8 @@ def publish_to_database(spark: SparkSession, data_dir: str, conn: dict | None =
 def save_and_load_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the model rows as JSON files and read them back with the declared schema."""
     path = path or stable_path(spark, "models_json")
-    Tables(spark, data_dir).saved_models().write.mode("overwrite").json(path)
-    return spark.read.schema(SAVED_MODELS_SCHEMA).json(path)
+    save_models(Tables(spark, data_dir).saved_models(), path)
+    return load_models(spark, path, SAVED_MODELS_SCHEMA)
 
 
 def store_history_tables(spark: SparkSession, data_dir: str, table: str = "ordercast_hourly_history") -> DataFrame:
@@ -116,8 +117,7 @@ AS_OF = "2024-01-01 00:00:00"
 
 def _order_history(spark, data_dir):
     t = Tables(spark, data_dir)
-    orders = SG.order_documents(t.txn(with_row_order=True), t.doc_codes(), t.lookup())
-    return SG.order_history(orders)
+    return SG.order_history(t.txn(with_row_order=True), t.doc_codes(), t.lookup())
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,14 +134,22 @@ def approx_hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("tp_code", "n_hours", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95")))
 
 
-def approx_distinct_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct receivers per partner and month (HyperLogLog++, 1% relative standard deviation)."""
+def approx_distinct_receivers(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct receivers per partner and month, from mergeable HLL sketches.
+
+    A sketch is built per trimmed sender and day, the sketches are labelled
+    with partners (the join sees one row per sender-day) and unioned per
+    partner and month.  ``lg_k = 14`` gives about 0.8% relative standard error;
+    small cardinalities are exact.
+    """
     from ..functions.text import trimmed
     from ..functions.timecols import month_start
     from ..operators.partners import assign_partner
     t = Tables(spark, data_dir)
-    txn = (t.txn().where(F.col("source_insert_date").isNotNull())
-           .select("sender", "source_insert_date", trimmed("receiver").alias("receiver")))
-    mapped = assign_partner(txn, t.lookup(), "sender", day=F.to_date("source_insert_date"))
-    return (mapped.groupBy("tp_code", month_start("source_insert_date").alias("month"))
-            .agg(F.approx_count_distinct("receiver", 0.01).alias("receivers")))
+    ts = "source_insert_date"
+    daily = (t.txn().where(F.col(ts).isNotNull())
+             .groupBy(trimmed("sender").alias("sender"), F.to_date(ts).alias("_day"))
+             .agg(F.hll_sketch_agg(trimmed("receiver"), lg_k).alias("_sk")))
+    mapped = assign_partner(daily, t.lookup(), "sender", day=F.col("_day"))
+    return (mapped.groupBy("tp_code", month_start("_day").alias("month"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("receivers")))
