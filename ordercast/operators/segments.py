@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import status_key, trimmed
 from ..functions.timecols import month_start
+from ..session import materialize
 from .partners import assign_partner
 from .ranking import count_smaller
 from ..sources.tables import ROW_ORDER
@@ -75,15 +76,19 @@ def rfm_scores(history: DataFrame, as_of: str, quantiles: int = 5) -> DataFrame:
     ``count_smaller``, which never gathers all partners into one task.
     """
     asof_date = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
-    base = history.select(
+    base = materialize(history.select(
         "tp_code",
         F.datediff(asof_date, F.to_date("last_order")).cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
-        F.col("monetary").cast("double").alias("monetary"))
+        F.col("monetary").cast("double").alias("monetary")), "rfm_base")
     n = base.select(F.count(F.lit(1))).scalar()
-    ranked = count_smaller(base, "recency_days", "_r", descending=True)
-    ranked = count_smaller(ranked, "frequency", "_f")
-    ranked = count_smaller(ranked, "monetary", "_m")
+
+    def position(col, out, descending=False):
+        return count_smaller(base.select("tp_code", col), col, out, descending).select("tp_code", out)
+
+    ranked = (base.join(position("recency_days", "_r", descending=True), "tp_code")
+              .join(position("frequency", "_f"), "tp_code")
+              .join(position("monetary", "_m"), "tp_code"))
 
     def score(c):
         return (F.lit(1) + F.floor(F.lit(quantiles) * F.col(c) / n)).cast("int")

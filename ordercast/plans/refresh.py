@@ -8,6 +8,8 @@ folder and is skipped when that output is already committed (Spark writes
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,9 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, state_dir: str | None
     5. publish the forecast and metrics as the current ones.
     """
     t = Tables(spark, data_dir)
-    state = state_dir or stable_path(spark, "refresh")
+    # state is kept per source folder, so two sources never share a rollup or a run
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    state = state_dir or stable_path(spark, f"refresh/{digest}")
     source = t.txn()
     run = source.agg(F.date_format(F.max("source_insert_date"), "yyyyMMdd'T'HHmmss")).first()[0] or "empty"
     run_dir = f"{state}/runs/{run}"

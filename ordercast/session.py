@@ -72,6 +72,17 @@ def new_work_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ordercast/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df, job: str):
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage: consumers reuse the stored result instead of recomputing
+    it, and a lost executor costs a re-read, not a recomputation.
+    """
+    path = new_work_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.checkpoint`` at the shared folder and return it."""
     path = shared_dir(spark)

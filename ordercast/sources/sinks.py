@@ -59,7 +59,8 @@ def catalog_store(df: DataFrame, table: str, partition_by: Sequence[str], locati
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        df.select(*cols).write.insertInto(table, overwrite=True)
+        # one task per partition value: each written partition gets one file
+        df.select(*cols).repartition(*partition_by).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
     spark.catalog.refreshTable(table)
