@@ -1,10 +1,16 @@
 """Seasonal autoregressive forecasts per series on the zero-filled hourly grid.
 
-The model is ``ARIMA(p,0,0)(P,0,0)[s]`` in its additive (subset) form:
-``y_t = c + sum_i phi_i y_{t-i} + sum_j Phi_j y_{t-js} + e_t``, fitted by
-conditional least squares.  Forecasts are recursive; the interval uses the
-model's impulse response (psi weights).  Each series is one
-``applyInPandas`` group of at most one row per hour of its span.
+Two candidates are fitted per series by conditional least squares, in their
+additive (subset) form, and the one with the smaller in-sample residual
+scale is kept (recorded in ``spec``):
+
+* ``ARIMA(p,0,0)(P,0,0)[s]``: ``y_t = c + sum_i phi_i y_{t-i} + sum_j Phi_j y_{t-js} + e_t``;
+* ``ARIMA(p,0,0)(P,1,0)[s]``: the same, without constant, on the seasonal
+  difference ``w_t = y_t - y_{t-s}``.
+
+Both are written as an autoregression on ``y`` for forecasting.  Forecasts
+are recursive; the interval uses the impulse response (psi weights).  Each
+series is one ``applyInPandas`` group of at most one row per hour of its span.
 """
 
 from __future__ import annotations
@@ -33,42 +39,69 @@ class ArimaConfig:
     def lags(self) -> list[int]:
         return list(range(1, self.p + 1)) + [j * self.season for j in range(1, self.seasonal_p + 1)]
 
-    @property
-    def spec(self) -> str:
-        return f"ARIMA({self.p},0,0)({self.seasonal_p},0,0)[{self.season}]"
+    def spec(self, d_seasonal: int) -> str:
+        return f"ARIMA({self.p},0,0)({self.seasonal_p},{d_seasonal},0)[{self.season}]"
 
 
-def fit_ar(y: np.ndarray, lags: Sequence[int]) -> tuple[np.ndarray, float, list[int]]:
-    """Conditional least squares: ``(coefficients incl. constant, sigma, lags used)``.
+def fit_ar(y: np.ndarray, lags: Sequence[int], constant: bool = True) -> tuple[np.ndarray, float, list[int]]:
+    """Conditional least squares: ``(coefficients, constant first, sigma, lags used)``.
 
-    Lags longer than the series allows are dropped.
+    Lags longer than the series allows are dropped.  Without ``constant`` the
+    first coefficient is 0.
     """
     n = len(y)
-    usable = [l for l in lags if n - l >= max(2 * (len(lags) + 1), 10)]
+    usable = [lag for lag in lags if n - lag >= max(2 * (len(lags) + 1), 10)]
     if not usable:
-        return np.array([float(np.mean(y)) if n else 0.0]), float(np.std(y)) if n else 0.0, []
+        level = float(np.mean(y)) if (n and constant) else 0.0
+        return np.array([level]), float(np.std(y)) if n else 0.0, []
     m = max(usable)
-    X = np.column_stack([np.ones(n - m)] + [y[m - l:n - l] for l in usable])
+    cols = ([np.ones(n - m)] if constant else []) + [y[m - lag:n - lag] for lag in usable]
+    X = np.column_stack(cols)
     target = y[m:]
     coef, *_ = np.linalg.lstsq(X, target, rcond=None)
     resid = target - X @ coef
     sigma = float(np.sqrt(np.mean(resid ** 2)))
+    if not constant:
+        coef = np.concatenate([[0.0], coef])
     return coef, sigma, usable
 
 
+def fit_seasonal(y: np.ndarray, cfg: "ArimaConfig"):
+    """Fit both candidates; return ``(coef, sigma, lags, D, phi)`` of the better one.
+
+    ``coef``/``lags`` describe the model as an autoregression on ``y``;
+    ``phi`` are the fitted coefficients of the chosen candidate (no constant).
+    """
+    coef0, s0, lags0 = fit_ar(y, cfg.lags)
+    best = (coef0, s0, lags0, 0, list(coef0[1:]))
+    s = cfg.season
+    if len(y) > s + 10:
+        w = y[s:] - y[:-s]
+        coef1, s1, lags1 = fit_ar(w, cfg.lags, constant=False)
+        if lags1 and s1 < s0:
+            # (y_t - y_{t-s}) = sum_l a_l (y_{t-l} - y_{t-l-s})  as lags on y
+            poly: dict[int, float] = {s: 1.0}
+            for a, lag in zip(coef1[1:], lags1):
+                poly[lag] = poly.get(lag, 0.0) + a
+                poly[lag + s] = poly.get(lag + s, 0.0) - a
+            lags = sorted(poly)
+            best = (np.array([0.0] + [poly[lag] for lag in lags]), s1, lags, 1, list(coef1[1:]))
+    return best
+
+
 def forecast_ar(y: np.ndarray, coef: np.ndarray, lags: Sequence[int], steps: int, sigma: float, z: float):
     """Recursive point forecasts and symmetric interval half-widths."""
     hist = list(y)
     out = []
     for _ in range(steps):
-        v = coef[0] + sum(c * hist[-l] for c, l in zip(coef[1:], lags))
+        v = coef[0] + sum(c * hist[-lag] for c, lag in zip(coef[1:], lags))
         hist.append(v)
         out.append(v)
     # psi weights of the AR polynomial: response to a unit shock
     psi = np.zeros(steps)
     psi[0] = 1.0
     for h in range(1, steps):
-        psi[h] = sum(c * psi[h - l] for c, l in zip(coef[1:], lags) if h - l >= 0)
+        psi[h] = sum(c * psi[h - lag] for c, lag in zip(coef[1:], lags) if h - lag >= 0)
     width = z * sigma * np.sqrt(np.cumsum(psi ** 2))
     return np.asarray(out), width
 
@@ -77,15 +110,15 @@ def _group_fn(keys, cfg: ArimaConfig):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         y = pdf["y"].to_numpy(dtype=float)
-        coef, sigma, used = fit_ar(y, cfg.lags)
+        coef, sigma, used, d_seasonal, phi = fit_seasonal(y, cfg)
         yhat, w = forecast_ar(y, coef, used, cfg.horizon, sigma, cfg.z)
         last = pd.Timestamp(pdf["ds"].iloc[-1])
         ds = [last + pd.Timedelta(hours=h) for h in range(1, cfg.horizon + 1)]
         out = pd.DataFrame({"ds": ds, "yhat": yhat, "yhat_lower": yhat - w, "yhat_upper": yhat + w})
         for k in keys:
             out[k] = pdf[k].iloc[0]
-        out["spec"] = cfg.spec
-        out["phi"] = [list(map(float, coef[1:]))] * len(out)
+        out["spec"] = cfg.spec(d_seasonal)
+        out["phi"] = [list(map(float, phi))] * len(out)
         return out[[*keys, "ds", "yhat", "yhat_lower", "yhat_upper", "spec", "phi"]]
     return fn
 
@@ -95,7 +128,7 @@ def arima_forecast(dense: DataFrame, keys: Sequence[str] = ("tp_code",), cfg: Ar
     """Forecast ``cfg.horizon`` hours past each series of a dense (gap-filled) hourly frame.
 
     Returns ``keys, ds, yhat, yhat_lower, yhat_upper, spec, phi`` (the fitted
-    autoregressive coefficients, constant excluded).
+    autoregressive coefficients of the chosen candidate, constant excluded).
     """
     keys = list(keys)
     spark = dense.sparkSession

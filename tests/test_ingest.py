@@ -95,3 +95,13 @@ def test_high_watermarks(spark):
     assert m.mark == datetime(2024, 1, 1, 12, 5) and m.rows_at_mark == 1
     tie = I.mark_with_count(log(spark, BATCH1 + [(7, "B", "940", "10:27:00")])).first()
     assert tie.mark == datetime(2024, 1, 1, 10, 27) and tie.rows_at_mark == 2
+
+
+def test_one_label_and_filled_gaps(spark, path):
+    """Two senders under one label, summed per hour, with the empty hour filled."""
+    from ordercast.operators.basic import label_constant, to_series
+    from ordercast.operators.series import gap_fill
+    I.sync_hourly_rollup(spark, log(spark, BATCH1 + BATCH2).where(F.col("sender") != "C"), path)
+    labelled = label_constant(I.read_rollup(spark, path), "P").groupBy("tp_code", "ds").agg(F.sum("orders").alias("orders"))
+    dense = gap_fill(to_series(labelled, ["tp_code"], "ds", "orders"))
+    assert [(r.ds.hour, r.y) for r in dense.orderBy("ds").collect()] == [(9, 1.0), (10, 6.0), (11, 0.0), (12, 1.0)]
