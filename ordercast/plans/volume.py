@@ -153,3 +153,29 @@ def approx_distinct_receivers(spark: SparkSession, data_dir: str, lg_k: int = 14
     mapped = assign_partner(daily, t.lookup(), "sender", day=F.col("_day"))
     return (mapped.groupBy("tp_code", month_start("_day").alias("month"))
             .agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("receivers")))
+
+
+def unmapped_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose sender id belongs to no partner on the document's date, per sender and month.
+
+    These documents drop out of every partner series; the list shows which
+    ids are missing from the partner master (or used outside their validity)
+    and how much volume they carry.  Columns: ``sender, month, docs, first_seen, last_seen``.
+    """
+    from ..functions.text import trimmed
+    from ..functions.timecols import month_start
+    t = Tables(spark, data_dir)
+    ts = "source_insert_date"
+    daily = (t.txn().where(F.col(ts).isNotNull())
+             .select(trimmed("sender").alias("sender"), F.to_date(ts).alias("_day"), F.col(ts).alias("_ts"),
+                     "txn_id")
+             .groupBy("sender", "_day")
+             .agg(F.count_distinct("txn_id").alias("_docs"), F.min("_ts").alias("_first"),
+                  F.max("_ts").alias("_last")))
+    lk = t.lookup()
+    cond = ((daily["sender"] == lk["edi_id"]) & (lk["valid_from"] <= daily["_day"])
+            & (lk["valid_to"].isNull() | (daily["_day"] < lk["valid_to"])))
+    missing = daily.join(lk, cond, "left_anti")
+    return (missing.groupBy("sender", month_start("_day").alias("month"))
+            .agg(F.sum("_docs").alias("docs"), F.min("_first").alias("first_seen"),
+                 F.max("_last").alias("last_seen")))
