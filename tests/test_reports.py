@@ -131,3 +131,48 @@ def test_forecast_timeline_window_and_band(spark, sf001):
         if r.y > 0:
             assert r.yhat_upper == 0.0
         assert r.is_observed == (r.y > 0) or r.is_observed
+
+
+def test_published_csv_equals_the_table(spark, sf001, scratch):
+    table = os.path.join(scratch, "pub-table")
+    csv = os.path.join(scratch, "pub-csv")
+    published = reports.publish_predictions(spark, sf001, table, csv)
+    back = spark.read.option("header", True).schema(published.schema).csv(csv)
+    assert back.count() == published.count()
+    assert back.exceptAll(published).count() == 0
+    n = published.count()
+    again = reports.publish_predictions(spark, sf001, table, csv)        # replaced, not added to
+    assert again.count() == n
+    assert spark.read.option("header", True).csv(csv).count() == n
+
+
+def test_warm_refit_agrees_with_a_cold_fit(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ordercast.forecast import scoring as SC
+    from ordercast.forecast.fitting import fit_models
+    from ordercast.plans import forecasting
+    from ordercast.plans.context import Tables
+    series = Tables(spark, sf001).partner_series()
+    warm = forecasting.refit_from_saved(spark, sf001)
+    assert warm.where("warm").count() > 0
+    full = forecasting.refit(series, SC.latest_models(Tables(spark, sf001).saved_models()), "refit_check")
+    cold = fit_models(series, ["tp_code"])
+    frame = series.select("tp_code", "ds")
+    a = SC.score(frame, full).alias("a")
+    b = SC.score(frame, cold).alias("b")
+    j = a.join(b, ["tp_code", "ds"])
+    bad = j.where(F.abs(F.col("a.yhat") - F.col("b.yhat")) > F.greatest(F.lit(0.01), 0.01 * F.abs("b.yhat")))
+    assert bad.count() == 0
+
+
+def test_refresh_resumes_the_same_run(spark, sf001, scratch):
+    from ordercast.plans.refresh import scheduled_refresh
+    state = os.path.join(scratch, "refresh-state")
+    first = {r.tp_code: (r.status, r.warm, r.rmse) for r in scheduled_refresh(spark, sf001, state).collect()}
+    runs = os.listdir(os.path.join(state, "runs"))
+    assert len(runs) == 1
+    for step in ("series", "models", "forecast", "metrics"):
+        assert os.path.exists(os.path.join(state, "runs", runs[0], step, "_SUCCESS"))
+    second = {r.tp_code: (r.status, r.warm, r.rmse) for r in scheduled_refresh(spark, sf001, state).collect()}
+    assert first == second and os.listdir(os.path.join(state, "runs")) == runs
