@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercast.operators import ingest as I
-from ordercast.sources.tables import EDI_TXN_SCHEMA, TXN_COLUMNS
+from ordercast.sources.tables import EDI_TXN_SCHEMA
 
 BATCH1 = [(1, "A", "940", "09:15:00"), (2, "A", "940", "10:00:00"), (3, "A", "940", "10:20:00"),
           (4, "B", "940", "10:25:00"), (5, "A", "850", "10:26:00"), (6, "C", "940", "10:27:00")]

@@ -6,7 +6,6 @@ import os
 import random
 from datetime import datetime, timedelta
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
-import pytest
 
 from ordercast.plans import ingestion, reports, volume
 from ordercast.plans.reference_sql import reference_sql

@@ -49,6 +49,7 @@ def test_csv_export_has_a_header_and_no_index(spark):
 
 
 def test_jdbc_publish_replaces_and_counts_are_pushed(spark):
+    # made-up log rows: padded ids, a repeat, a NULL type and a NULL time
     rows = [(1, " A ", "940", datetime(2024, 1, 1, 9, 15)), (1, " A ", "940", datetime(2024, 1, 1, 9, 15)),
             (2, "A", "940", datetime(2024, 1, 1, 9, 59)), (3, "B", "850", datetime(2024, 1, 1, 10, 5)),
             (4, "B", None, datetime(2024, 1, 1, 10, 6)), (5, "B", "940", None),
