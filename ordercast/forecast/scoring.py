@@ -306,7 +306,9 @@ def average_draws(saved: DataFrame, group: Sequence[str] = ("tp_code", "fitted_a
                           "feature_names", "seasons"), "model_id").alias("_shared"))
     delta = _mean_array(rows, group, "delta")
     beta = _mean_array(rows, group, "beta")
-    return (scal.join(delta, group).join(beta, group)
+    empty = F.array().cast("array<double>")
+    return (scal.join(delta, group, "left").join(beta, group, "left")
+            .withColumn("delta", F.coalesce("delta", empty)).withColumn("beta", F.coalesce("beta", empty))
             .select(*group, "n_draws", "k", "m", "sigma_obs", "delta", "beta",
                     "_shared.t_start", "_shared.t_span_seconds", "_shared.y_scale",
                     "_shared.changepoints", "_shared.feature_names", "_shared.seasons"))

@@ -24,6 +24,9 @@ def build_session(app_name: str = "ordercast", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # one model fit per core: no nested BLAS threads in the Python workers
+               .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+               .config("spark.executorEnv.OMP_NUM_THREADS", "1")
                # streaming state (seen documents per hour) can be large: keep it in RocksDB
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
