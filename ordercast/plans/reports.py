@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,22 @@ def significant_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual hourly counts matched to clipped saved-model forecasts, with absolute error."""
+    """Actual hourly counts matched to clipped saved-model forecasts, with absolute error.
+
+    Only observed hours inside a model's scored span (its history plus 500
+    hours) are scored: the inner join would drop every other hour anyway.
+    """
     t = Tables(spark, data_dir)
-    return E.evaluation_table(t.partner_series(), score_saved_models(spark, data_dir))
+    series = t.partner_series()
+    models = _latest(spark, data_dir)
+    span = models.select("tp_code", F.col("t_start").alias("_lo"),
+                         F.timestamp_add("HOUR", F.lit(500), F.timestamp_add(
+                             "SECOND", F.col("t_span_seconds"), F.col("t_start"))).alias("_hi"))
+    hours = (series.select("tp_code", "ds").join(span, "tp_code")
+             .where(F.col("ds").between(F.col("_lo"), F.col("_hi")) &
+                    (F.timestamp_diff("SECOND", F.col("_lo"), F.col("ds")) % 3600 == 0))
+             .select("tp_code", "ds"))
+    return E.evaluation_table(series, SC.score(hours, models))
 
 
 def partner_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +120,15 @@ def save_and_load_models(spark: SparkSession, data_dir: str, path: str | None =
     return load_models(spark, path, SAVED_MODELS_SCHEMA)
 
 
-def store_history_tables(spark: SparkSession, data_dir: str, table: str = "ordercast_hourly_history") -> DataFrame:
-    """Store the hourly counts in a catalog table partitioned by day; read it back by name."""
+def store_history_tables(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Store the hourly counts in a catalog table partitioned by day; read it back by name.
+
+    Without ``table`` the name is derived from the source folder, so two
+    sources never write into one history table.
+    """
     from ..operators.transactions import hourly_counts
+    if table is None:
+        table = "ordercast_hourly_history_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     counts = hourly_counts(Tables(spark, data_dir).txn()).withColumn("day", F.to_date("ds"))
     return sinks.catalog_store(counts, table, ["day"], stable_path(spark, table))
 
