@@ -17,8 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.fourier import DEFAULT_SEASONS, feature_names
-from ..functions.holidays import HOLIDAY_NAMES, with_holidays
+from ..functions.holidays import with_holidays
 from ..functions.timecols import add_hours, epoch_days, hour_sequence, seconds_between
 
 # Two-sided normal quantile for a 70% interval: Phi^-1(0.85).
@@ -29,49 +28,6 @@ SEASON_NAMES = ("daily", "monthly", "weekly", "yearly")
 _NAME_RE = r"^(.*)_(sin|cos)_([0-9]+)$"
 
 
-# The standard layout: default seasons, then US federal holidays.  Models in
-# this layout (or a subset of it, e.g. without the monthly season) are scored
-# with unrolled column arithmetic that stays inside whole-stage code
-# generation; any other layout uses the generic array-function path.
-CANON_NAMES = feature_names(DEFAULT_SEASONS, HOLIDAY_NAMES)
-CANON_SEASON = ([s.name for s in DEFAULT_SEASONS for _ in range(2 * s.fourier_order)]
-                + [None] * len(HOLIDAY_NAMES))
-_CANON_PERIOD = {s.name: s.period_days for s in DEFAULT_SEASONS}
-
-
-def _canonical_columns(d: Column, holidays: Column) -> list[Column]:
-    cols = []
-    for s in DEFAULT_SEASONS:
-        for n in range(1, s.fourier_order + 1):
-            angle = d * F.lit(2.0 * math.pi * n / s.period_days)
-            cols.append(F.sin(angle))
-            cols.append(F.cos(angle))
-    for h in HOLIDAY_NAMES:
-        cols.append(F.array_contains(holidays, F.lit(h)).cast("double"))
-    return cols
-
-
-def _with_canonical_beta(models: DataFrame) -> DataFrame:
-    """Add ``_fast`` (the model fits the standard layout) and ``_bc`` (beta in that layout)."""
-    canon = F.array(*[F.lit(n) for n in CANON_NAMES])
-    in_layout = F.forall("feature_names", lambda n: F.array_contains(canon, n))
-    periods_ok = F.forall("seasons", lambda x: F.coalesce(
-        F.element_at(F.create_map(*[v for k, p in _CANON_PERIOD.items() for v in (F.lit(k), F.lit(p))]),
-                     x["name"]) == x["period_days"], F.lit(False)))
-    by_name = F.map_from_arrays("feature_names", "beta")
-    bc = F.transform(canon, lambda n: F.coalesce(F.element_at(by_name, n), F.lit(0.0)))
-    fast = in_layout & periods_ok & (F.size("feature_names") == F.size("beta"))
-    return models.withColumn("_fast", F.coalesce(fast, F.lit(False))).withColumn(
-        "_bc", F.when(F.col("_fast"), bc))
-
-
-def _dot(cols: list[Column], idx: list[int]) -> Column:
-    acc = F.lit(0.0)
-    for i in idx:
-        acc = acc + cols[i] * F.col("_bc")[i]
-    return acc
-
-
 def compile_features(models: DataFrame) -> DataFrame:
     """Add ``_feat``: one struct per feature with everything needed to evaluate it."""
     def spec(name, b):
@@ -98,17 +54,12 @@ def _feature_value(f: Column, d: Column, holidays: Column) -> Column:
 
 
 def seasonal_sum(season: str | None = None, holidays_only: bool = False) -> Column:
-    """``X.beta`` restricted to one season, to holidays, or over all features."""
-    d = F.col("_d")
-    hol = F.col("_holidays")
-    canon = _canonical_columns(d, hol)
-    if holidays_only:
-        idx = [i for i, s in enumerate(CANON_SEASON) if s is None]
-    elif season is not None:
-        idx = [i for i, s in enumerate(CANON_SEASON) if s == season]
-    else:
-        idx = list(range(len(CANON_NAMES)))
-    return F.when(F.col("_fast"), _dot(canon, idx)).otherwise(_generic_sum(season, holidays_only))
+    """``X.beta`` restricted to one season, to holidays, or over all features.
+
+    Models whose coefficients are all zero (a level or a trend only) skip the
+    feature evaluation entirely.
+    """
+    return F.when(~F.col("_any_beta"), F.lit(0.0)).otherwise(_generic_sum(season, holidays_only))
 
 
 def _generic_sum(season: str | None, holidays_only: bool) -> Column:
@@ -131,25 +82,24 @@ def trend() -> Column:
     """``g(t)`` for the frame row's ``_t``.
 
     With a saturating trend (``cap`` set, in scaled units) the result is
-    ``floor + (cap - floor) * sigmoid(g)``.
+    ``floor + (cap - floor) * sigmoid(g)``.  Models without slope changes
+    skip the changepoint sum.
     """
     t = F.col("_t")
     hinge = F.aggregate(
         F.zip_with("changepoints", "delta", lambda c, dl: dl * F.greatest(t - c, F.lit(0.0))),
         F.lit(0.0), lambda acc, x: acc + x)
-    g = F.col("k") * t + F.col("m") + hinge
+    g = F.col("k") * t + F.col("m") + F.when(F.col("_any_delta"), hinge).otherwise(F.lit(0.0))
     logistic = F.col("floor") + (F.col("cap") - F.col("floor")) / (F.lit(1.0) + F.exp(-g))
     return F.when(F.col("cap").isNull(), g).otherwise(logistic)
 
 
 def half_width(z: float = Z_70) -> Column:
     """Interval half-width: observation noise plus trend uncertainty past history."""
-    s = F.size("changepoints").cast("double")
-    b = F.try_divide(F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)), s)
-    b = F.coalesce(b, F.lit(0.0))
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
     var = (F.pow(F.col("sigma_obs"), 2)
-           + F.pow(F.lit(1.0) + F.col("_xb"), 2) * F.lit(2.0) * s * F.pow(b, 2) * F.pow(h, 3) / F.lit(3.0))
+           + F.pow(F.lit(1.0) + F.col("_xb"), 2) * F.lit(2.0) * F.col("_S") * F.pow(F.col("_b"), 2)
+           * F.pow(h, 3) / F.lit(3.0))
     return F.lit(z) * F.col("y_scale") * F.sqrt(var)
 
 
@@ -162,25 +112,46 @@ MODEL_SCORING_COLUMNS = ["t_start", "t_span_seconds", "y_scale", "k", "m", "sigm
 
 
 def model_side(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The model columns scoring needs, compiled once per model row.
-
-    Models in the standard layout carry their coefficients as ``_bc`` and no
-    feature specs, so little travels with each scored row.
-    """
+    """The model columns scoring needs, compiled once per model row."""
     keys = list(keys)
     for c in ("cap", "floor"):
         if c not in models.columns:
             models = models.withColumn(c, F.lit(None).cast("double"))
-    mod = _with_canonical_beta(compile_features(models))
+    mod = compile_features(models)
     has = [F.exists("seasons", _named(s)).alias(f"_has_{s}") for s in SEASON_NAMES]
-    return mod.select(*keys, *MODEL_SCORING_COLUMNS, "_fast", "_bc",
-                      F.when(~F.col("_fast"), F.col("_feat")).alias("_feat"), *has)
+    n_cp = F.size("changepoints").cast("double")
+    mean_abs_delta = F.try_divide(F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)), n_cp)
+    per_model = [
+        n_cp.alias("_S"),
+        F.coalesce(mean_abs_delta, F.lit(0.0)).alias("_b"),
+        F.coalesce(F.exists("beta", lambda x: x != 0), F.lit(False)).alias("_any_beta"),
+        F.coalesce(F.exists("delta", lambda x: x != 0), F.lit(False)).alias("_any_delta"),
+    ]
+    last = (F.col("t_last") if "t_last" in models.columns
+            else F.timestamp_add("SECOND", F.col("t_span_seconds"), F.col("t_start")))
+    # arrays travel with every scored hour: models without slope changes or
+    # coefficients (most small series) send NULLs instead, keeping rows narrow
+    any_beta = F.coalesce(F.exists("beta", lambda x: x != 0), F.lit(False))
+    any_delta = F.coalesce(F.exists("delta", lambda x: x != 0), F.lit(False))
+    scalars = [c for c in MODEL_SCORING_COLUMNS if c not in ("changepoints", "delta")]
+    return mod.select(*keys, *scalars,
+                      F.when(any_delta, F.col("changepoints")).alias("changepoints"),
+                      F.when(any_delta, F.col("delta")).alias("delta"),
+                      F.when(any_beta, F.col("_feat")).alias("_feat"),
+                      *has, *per_model, last.alias("_last"))
 
 
 def _decorate(rows: DataFrame) -> DataFrame:
+    """Add scaled time ``_t``, epoch days ``_d`` and the day's holidays.
+
+    Only rows of models with coefficients need the holidays; the others skip
+    the calendar join.
+    """
     rows = rows.withColumn("_t", seconds_between("t_start", "ds") / F.col("t_span_seconds").cast("double"))
     rows = rows.withColumn("_d", epoch_days("ds"))
-    return with_holidays(rows, "ds", out="_holidays")
+    need = with_holidays(rows.where(F.col("_any_beta")), "ds", out="_holidays")
+    rest = rows.where(~F.col("_any_beta")).withColumn("_holidays", F.array().cast("array<string>"))
+    return need.unionByName(rest)
 
 
 def prepare(frame: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -200,12 +171,36 @@ def _horizon_rows(models: DataFrame, keys: Sequence[str], periods: int) -> DataF
     the expansion and scoring run in parallel.
     """
     end = add_hours(F.timestamp_add("SECOND", F.col("t_span_seconds"), F.col("t_start")), periods)
-    spark = models.sparkSession
-    spread = model_side(models, keys).repartition(max(2 * spark.sparkContext.defaultParallelism, 1), *keys)
-    rows = spread.withColumn("ds", F.explode(hour_sequence("t_start", end)))
+    rows = _spread(models, keys).withColumn("ds", F.explode(hour_sequence("t_start", end)))
     return _decorate(rows)
 
 
+def _spread(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The model table over an explicit number of partitions.
+
+    It is small, so adaptive execution would pack it into one partition;
+    rows generated from it (one per scored hour) would then all be scored
+    by one task.
+    """
+    spark = models.sparkSession
+    return model_side(models, keys).repartition(max(2 * spark.sparkContext.defaultParallelism, 1), *keys)
+
+
+def score_after_last(models: DataFrame, keys: Sequence[str] = ("tp_code",), periods: int = 500,
+                     z: float = Z_70) -> DataFrame:
+    """Score the ``periods`` hours after each model's last observed hour.
+
+    The hours are generated in place from the model rows (no join, no
+    shuffle of the scored rows).
+    """
+    keys = list(keys)
+    rows = _spread(models, keys).withColumn(
+        "ds", F.explode(F.sequence(F.timestamp_add("HOUR", F.lit(1), F.col("_last")),
+                                   F.timestamp_add("HOUR", F.lit(periods), F.col("_last")),
+                                   F.expr("INTERVAL 1 HOUR"))))
+    return _score_rows(_decorate(rows), keys, [], z)
+
+
 def _score_rows(j: DataFrame, keys: list[str], extra: list[str], z: float) -> DataFrame:
     j = j.withColumn("_g", trend()).withColumn("_xb", seasonal_sum())
     yhat = F.col("y_scale") * F.col("_g") * (F.lit(1.0) + F.col("_xb"))

@@ -25,9 +25,8 @@ EXPECTED = {  # ds: (yhat, half-width)
 }
 
 
-@pytest.mark.parametrize("period", [1.0, 1.0 + 1e-12])   # standard layout, then the generic path
-def test_fixed_coefficient_model(spark, period):
-    models = spark.createDataFrame([model_row(period=period)], SAVED_MODELS_SCHEMA)
+def test_fixed_coefficient_model(spark):
+    models = spark.createDataFrame([model_row()], SAVED_MODELS_SCHEMA)
     frame = spark.createDataFrame([("P", d) for d in EXPECTED], "tp_code string, ds timestamp_ntz")
     out = {r.ds: r for r in SC.score(frame, models).collect()}
     for ds, (yhat, w) in EXPECTED.items():
