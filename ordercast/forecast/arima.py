@@ -10,7 +10,8 @@ scale is kept (recorded in ``spec``):
 
 Both are written as an autoregression on ``y`` for forecasting.  Forecasts
 are recursive; the interval uses the impulse response (psi weights).  Each
-series is one ``applyInPandas`` group of at most one row per hour of its span.
+series (at most one row per hour of its span) is fitted on the executors,
+many series per Python call (``fitting.map_series``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .fitting import map_series
 from .scoring import Z_70
 
 
@@ -106,20 +108,20 @@ def forecast_ar(y: np.ndarray, coef: np.ndarray, lags: Sequence[int], steps: int
     return np.asarray(out), width
 
 
-def _group_fn(keys, cfg: ArimaConfig):
+def _series_rows(keys, cfg: ArimaConfig):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
         y = pdf["y"].to_numpy(dtype=float)
         coef, sigma, used, d_seasonal, phi = fit_seasonal(y, cfg)
         yhat, w = forecast_ar(y, coef, used, cfg.horizon, sigma, cfg.z)
         last = pd.Timestamp(pdf["ds"].iloc[-1])
-        ds = [last + pd.Timedelta(hours=h) for h in range(1, cfg.horizon + 1)]
-        out = pd.DataFrame({"ds": ds, "yhat": yhat, "yhat_lower": yhat - w, "yhat_upper": yhat + w})
+        out = pd.DataFrame({
+            "ds": last + pd.to_timedelta(np.arange(1, cfg.horizon + 1), unit="h"),
+            "yhat": yhat, "yhat_lower": yhat - w, "yhat_upper": yhat + w,
+            "spec": cfg.spec(d_seasonal)})
+        out["phi"] = [list(map(float, phi))] * len(out)
         for k in keys:
             out[k] = pdf[k].iloc[0]
-        out["spec"] = cfg.spec(d_seasonal)
-        out["phi"] = [list(map(float, phi))] * len(out)
-        return out[[*keys, "ds", "yhat", "yhat_lower", "yhat_upper", "spec", "phi"]]
+        return out
     return fn
 
 
@@ -131,12 +133,10 @@ def arima_forecast(dense: DataFrame, keys: Sequence[str] = ("tp_code",), cfg: Ar
     autoregressive coefficients of the chosen candidate, constant excluded).
     """
     keys = list(keys)
-    spark = dense.sparkSession
     types = {f.name: f.dataType for f in dense.schema.fields}
     schema = T.StructType([T.StructField(k, types[k]) for k in keys] + [
         T.StructField("ds", T.TimestampNTZType()), T.StructField("yhat", T.DoubleType()),
         T.StructField("yhat_lower", T.DoubleType()), T.StructField("yhat_upper", T.DoubleType()),
         T.StructField("spec", T.StringType()), T.StructField("phi", T.ArrayType(T.DoubleType()))])
     rows = dense.select(*keys, "ds", F.col("y").cast("double").alias("y"))
-    rows = rows.repartition(tasks or max(2 * spark.sparkContext.defaultParallelism, 1), *keys)
-    return rows.groupBy(*keys).applyInPandas(_group_fn(keys, cfg), schema)
+    return map_series(rows, keys, _series_rows(keys, cfg), schema, tasks)
