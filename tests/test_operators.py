@@ -127,3 +127,20 @@ def test_folds_never_train_after_the_cutoff(spark):
     assert train.where(F.col("ds") > F.col("cutoff")).count() == 0
     n = {r.cutoff: r.cnt for r in train.groupBy("cutoff").agg(F.count("*").alias("cnt")).collect()}
     assert all(r.n_train == n[r.cutoff] for r in folds)
+
+
+def test_stored_order_spans_files_named_in_arrival_order(spark, odd, tmp_path):
+    table = pq.read_table(os.path.join(odd, "edi_txn.parquet"))
+    folder = tmp_path / "edi_txn.parquet"
+    folder.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), str(folder / "part-0001.parquet"))
+    pq.write_table(table.slice(half), str(folder / "part-0002.parquet"))
+    one = read_table(spark, odd, "edi_txn", True)
+    two = read_table(spark, str(tmp_path), "edi_txn", True)
+    a = {r.day: (r.late_rows, r.max_lag_seconds) for r in I.late_arrivals(one, chunk_rows=500).collect()}
+    b = {r.day: (r.late_rows, r.max_lag_seconds) for r in I.late_arrivals(two, chunk_rows=500).collect()}
+    assert a == b
+    cur_a = {r.txn_id: r.status for r in current_versions(one).collect()}
+    cur_b = {r.txn_id: r.status for r in current_versions(two).collect()}
+    assert cur_a == cur_b
