@@ -78,14 +78,15 @@ def new_work_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ordercast/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df, job: str):
+def materialize(df, job: str, **options):
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
     Cuts the lineage: consumers reuse the stored result instead of recomputing
-    it, and a lost executor costs a re-read, not a recomputation.
+    it, and a lost executor costs a re-read, not a recomputation.  ``options`` go to the Parquet
+    writer, such as ``compression``.
     """
     path = new_work_path(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.parquet(path)
 
 
