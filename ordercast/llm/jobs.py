@@ -89,4 +89,4 @@ def stored_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # read by the driver and sent along, so executors need no copy of the file
     with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as file:
         token_files.write_token_files(docs, path, file.read(), END_ID)
-    return token_files.token_checksums(token_files.read_token_files(spark, path))
+    return token_files.read_token_checksums(spark, path)

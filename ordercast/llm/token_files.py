@@ -16,6 +16,8 @@ from ordercast.session import materialize
 
 DOCS_PER_PART = 10_000
 BLOCK_IDS = 1 << 18
+#: Marks the row in which a task leaves the counts of the ids it has made.
+COUNTS = -1
 ENCODED = "part int, doc_id long, n_tokens long, checkpoints array<int>, code binary"
 BLOCKS = "start long, doc_ids array<long>, sizes array<long>, bytes array<long>, checkpoints array<int>, code binary"
 
@@ -28,38 +30,45 @@ def _parts(ids: pa.Array, bounds: np.ndarray) -> np.ndarray:
 def _tokenize(shared, bounds: np.ndarray, end_id: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(shared.value)
-        width = tokenizer.dtype.itemsize
+        width, total = tokenizer.dtype.itemsize, np.zeros(end_id + 1, np.int64)
         for batch in batches:
             part = _parts(batch["doc_id"], bounds)
             for first, ids in encode_column(tokenizer, batch["text"], end_id):
+                found = np.bincount(np.frombuffer(b"".join(ids), tokenizer.dtype), minlength=len(total))
+                found[:len(total)] += total
+                total = found
                 yield pa.record_batch({
                     "part": part[first:first + len(ids)].astype(np.int32), "doc_id": batch["doc_id"].slice(first, len(ids)),
                     "width": pa.array([width] * len(ids), pa.int32()),
                     "n_tokens": pa.array([len(x) // width for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary())})
+        yield pa.record_batch({"part": pa.array([COUNTS], pa.int32()), "doc_id": pa.array([None], pa.int64()),
+                               "width": pa.array([8], pa.int32()), "n_tokens": pa.array([0], pa.int64()),
+                               "ids": pa.array([total.tobytes()], pa.binary())})
 
     return tokenize
 
 
 def _id_chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, ids, ids per document)`` for chunks of tokenized rows."""
-    sizes, first = batch["n_tokens"].to_numpy(), 0
+    if not batch.num_rows:
+        return
+    sizes, first, column = batch["n_tokens"].to_numpy(), 0, batch["ids"]
+    ids = np.frombuffer(column.buffers()[2], f"<u{batch['width'][0].as_py()}")
+    begin = np.frombuffer(column.buffers()[1], np.int32)[column.offset] // ids.itemsize
     ends = np.cumsum(sizes)
     while first < len(sizes):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_IDS)))
-        data = b"".join(batch["ids"].slice(first, last - first).to_pylist())
-        yield first, np.frombuffer(data, f"<u{batch['width'][0].as_py()}"), sizes[first:last]
+        start = ends[first] - sizes[first]
+        last = max(first + 1, int(np.searchsorted(ends, start + BLOCK_IDS, "right")))
+        yield first, ids[begin + start:begin + ends[last - 1]], sizes[first:last]
         first = last
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
+def _unpack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, ids, _ in _id_chunks(batch):
-            found = np.bincount(ids, minlength=len(total))
-            found[:len(total)] += total
-            total = found
-    used = np.flatnonzero(total)
-    yield pa.record_batch({"id": used, "n": total[used]})
+        for row in batch["ids"]:
+            total = np.frombuffer(row.as_py(), np.int64)
+            used = np.flatnonzero(total)
+            yield pa.record_batch({"id": used, "n": total[used]})
 
 
 def _encode_documents(shared):
@@ -133,11 +142,12 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     tokens = materialize(docs.mapInArrow(_tokenize(spark.sparkContext.broadcast(definition), bounds, end_id),
                                          "part int, doc_id long, width int, n_tokens long, ids binary"),
                          "token_files", compression="zstd")
-    counts = (tokens.select("width", "n_tokens", "ids").mapInArrow(_count_ids, "id long, n long")
+    counts = (tokens.where(F.col("part") == COUNTS).select("ids").mapInArrow(_unpack_counts, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     total = np.zeros(int(max(counts["id"].max(), end_id) if len(counts) else end_id) + 1, np.int64)
     total[counts["id"]] = counts["n"]
     code = build_code(total)
+    tokens = tokens.where("part >= 0")
     sizes = {row["part"]: row["n"] for row in tokens.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect()}
     starts = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[k] for k in sorted(sizes))]).tolist(), strict=False))
 
@@ -145,11 +155,20 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     lengths = pa.table({"id": used, "bits": code.lengths[used]})
     spark.createDataFrame(lengths, "id long, bits long").coalesce(1).write.parquet(f"{path}/code")
     (tokens.mapInArrow(_encode_documents(spark.sparkContext.broadcast(code)), ENCODED)
-     .repartitionByRange(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens", "code")
+     .repartitionById(parts, F.col("part")).sortWithinPartitions("part", "doc_id", "n_tokens", "code")
      .mapInArrow(_pack_blocks(starts), BLOCKS).write.parquet(f"{path}/blocks"))
 
 
-def _read_blocks(code: Code):
+def _list_ids(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids.astype(np.int32))
+
+
+def _checksums(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    data, ends = memoryview(ids.astype("<u4").tobytes()), (4 * ends).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip([0, *ends], ends, strict=False)], pa.int64())
+
+
+def _read_blocks(code: Code, name: str, finish):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = decode_tables(code)
         for batch in batches:
@@ -162,30 +181,25 @@ def _read_blocks(code: Code):
                 run_sizes[lasts] = sizes - (runs - 1) * CHECKPOINT
                 ids = decode(tables, code.bits, np.frombuffer(row["code"], np.uint8), begin, run_sizes)
                 ends = np.cumsum(sizes)
-                yield pa.record_batch({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": row["start"] + ends - sizes, "n_tokens": sizes,
-                    "ids": pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids.astype(np.int32)).cast(pa.list_(pa.int32()))})
+                yield pa.record_batch({"doc_id": pa.array(row["doc_ids"], pa.int64()), "start": row["start"] + ends - sizes,
+                                       "n_tokens": sizes, name: finish(ids, ends)})
 
     return read
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` (ids before it in the corpus), ``n_tokens`` and ``ids``."""
+def _read(spark: SparkSession, path: str, name: str, kind: str, finish) -> DataFrame:
     stored = spark.read.parquet(f"{path}/code").toPandas()
     lengths = np.zeros(int(stored["id"].max()) + 1 if len(stored) else 1, np.int64)
     lengths[stored["id"]] = stored["bits"]
     return spark.read.parquet(f"{path}/blocks").mapInArrow(
-        _read_blocks(canonical_code(lengths)), "doc_id long, start long, n_tokens long, ids array<int>")
+        _read_blocks(canonical_code(lengths), name, finish), f"doc_id long, start long, n_tokens long, {name} {kind}")
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [zlib.crc32(row.values.to_numpy().astype("<u4").tobytes()) for row in batch["ids"]]
-        yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.int64())],
-                              ["doc_id", "start", "n_tokens", "ids_crc32"])
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's ``doc_id``, ``start`` (ids before it in the corpus), ``n_tokens`` and ``ids``."""
+    return _read(spark, path, "ids", "array<int>", _list_ids)
 
 
-def token_checksums(tokens: DataFrame) -> DataFrame:
-    """Replace ``ids`` by the CRC-32 of the ids as little-endian 32-bit integers."""
-    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInArrow(
-        _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+def read_token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_token_files``, with the CRC-32 of the ids as little-endian 32-bit integers in their place."""
+    return _read(spark, path, "ids_crc32", "long", _checksums)

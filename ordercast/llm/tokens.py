@@ -10,18 +10,21 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ordercast.llm.words import chunks
+from ordercast.llm.words import LOWER, chunks
 
 #: Words whose ids a Python worker remembers, about 200 bytes each.
-MEMORY = 1_000_000
+MEMORY = 1_500_000
 IS_ALNUM = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-IS_STOP = np.isin(np.arange(256), list(b".,"))
-PROBES = ("ab 1\n c", "Ab, c. d.e", "a.) 1,5 ...b")
+IS_STOP = np.isin(np.arange(256), list(b".,!?;:|#$%&*"))
+PROBES = ("ab 1\n c", "Ab, c. d.e", "a.) 1,5 ...b", "a!! b|c d### é. 9%*& $1 ò;:")
 
 
 def part_stops(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put a space before each full stop or comma that follows an ASCII letter or digit."""
-    at = np.flatnonzero(IS_ALNUM[data[:-1]] & IS_STOP[data[1:]]) + 1
+    """Put a space before each stop or symbol that follows a Latin letter or a digit."""
+    letter = IS_ALNUM[data]
+    # two-byte letters from À to ÿ; the two bytes left out end the signs for times and divided by
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    at = np.flatnonzero(letter[:-1] & IS_STOP[data[1:]]) + 1
     return np.insert(data, at, 32), offsets + np.searchsorted(at, offsets, "left")
 
 
@@ -37,12 +40,24 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.known: dict[bytes, bytes] = {}
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ignores_case = self._ids("AB Zq") == self._ids("ab zq")
         for probe in PROBES:
             data = np.frombuffer(probe.encode(), np.uint8)
             parts = part_stops(data, np.array([0, len(data)]))[0].tobytes().decode().split()
             if self._ids(probe) != [x for part in parts for x in self._ids(part)]:
                 raise ValueError("this tokenizer does not treat words one by one")
 
+    def prepare(self, data: np.ndarray, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The texts with stops parted and, where case makes no difference, in lower case, so fewer words differ."""
+        changed = LOWER[data] if self.ignores_case else data
+        text = changed.tobytes()
+        if any(token in text for token in self.special):
+            # a special token is only one in its own spelling
+            return data.tobytes(), offsets
+        changed, offsets = part_stops(changed, offsets)
+        return changed.tobytes(), offsets
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -71,6 +86,5 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 def encode_column(tokenizer: WordTokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, list[bytes]]]:
     """Yield ``(first row, ids of each text)`` for chunks of a text column; a null counts as empty."""
     for first, data, offsets in chunks(texts):
-        data, offsets = part_stops(data, offsets)
-        data = data.tobytes()
+        data, offsets = tokenizer.prepare(data, offsets)
         yield first, tokenizer.encode([data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], end_id)
