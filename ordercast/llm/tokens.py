@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 from ordercast.llm.words import LOWER, chunks
 
 #: Words whose ids a Python worker remembers, about 200 bytes each.
-MEMORY = 1_500_000
+MEMORY = 500_000
+#: Text of which the new words are encoded together.
+TEXT_BYTES = 2 << 20
 IS_ALNUM = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 IS_STOP = np.isin(np.arange(256), list(b".,!?;:|#$%&*"))
 PROBES = ("ab 1\n c", "Ab, c. d.e", "a.) 1,5 ...b", "a!! b|c d### é. 9%*& $1 ò;:")
@@ -85,6 +87,6 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 
 def encode_column(tokenizer: WordTokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, list[bytes]]]:
     """Yield ``(first row, ids of each text)`` for chunks of a text column; a null counts as empty."""
-    for first, data, offsets in chunks(texts):
+    for first, data, offsets in chunks(texts, TEXT_BYTES):
         data, offsets = tokenizer.prepare(data, offsets)
         yield first, tokenizer.encode([data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], end_id)
