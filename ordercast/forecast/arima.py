@@ -41,8 +41,10 @@ class ArimaConfig:
     def lags(self) -> list[int]:
         return list(range(1, self.p + 1)) + [j * self.season for j in range(1, self.seasonal_p + 1)]
 
-    def spec(self, d_seasonal: int) -> str:
-        return f"ARIMA({self.p},0,0)({self.seasonal_p},{d_seasonal},0)[{self.season}]"
+    def spec(self, d_seasonal: int, fitted: Sequence[int]) -> str:
+        """The orders of a model with the ``fitted`` lags, which a short series has fewer of."""
+        p = sum(lag <= self.p for lag in fitted)
+        return f"ARIMA({p},0,0)({len(fitted) - p},{d_seasonal},0)[{self.season}]"
 
 
 def fit_ar(y: np.ndarray, lags: Sequence[int], constant: bool = True) -> tuple[np.ndarray, float, list[int]]:
@@ -69,13 +71,13 @@ def fit_ar(y: np.ndarray, lags: Sequence[int], constant: bool = True) -> tuple[n
 
 
 def fit_seasonal(y: np.ndarray, cfg: "ArimaConfig"):
-    """Fit both candidates; return ``(coef, sigma, lags, D, phi)`` of the better one.
+    """Fit both candidates; return ``(coef, sigma, lags, D, phi, fitted)`` of the better one.
 
     ``coef``/``lags`` describe the model as an autoregression on ``y``;
-    ``phi`` are the fitted coefficients of the chosen candidate (no constant).
+    ``phi`` are the coefficients of the chosen candidate (no constant) and ``fitted`` its own lags.
     """
     coef0, s0, lags0 = fit_ar(y, cfg.lags)
-    best = (coef0, s0, lags0, 0, list(coef0[1:]))
+    best = (coef0, s0, lags0, 0, list(coef0[1:]), lags0)
     s = cfg.season
     if len(y) > s + 10:
         w = y[s:] - y[:-s]
@@ -87,7 +89,7 @@ def fit_seasonal(y: np.ndarray, cfg: "ArimaConfig"):
                 poly[lag] = poly.get(lag, 0.0) + a
                 poly[lag + s] = poly.get(lag + s, 0.0) - a
             lags = sorted(poly)
-            best = (np.array([0.0] + [poly[lag] for lag in lags]), s1, lags, 1, list(coef1[1:]))
+            best = (np.array([0.0] + [poly[lag] for lag in lags]), s1, lags, 1, list(coef1[1:]), lags1)
     return best
 
 
@@ -111,13 +113,13 @@ def forecast_ar(y: np.ndarray, coef: np.ndarray, lags: Sequence[int], steps: int
 def _series_rows(keys, cfg: ArimaConfig):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf["y"].to_numpy(dtype=float)
-        coef, sigma, used, d_seasonal, phi = fit_seasonal(y, cfg)
+        coef, sigma, used, d_seasonal, phi, fitted = fit_seasonal(y, cfg)
         yhat, w = forecast_ar(y, coef, used, cfg.horizon, sigma, cfg.z)
         last = pd.Timestamp(pdf["ds"].iloc[-1])
         out = pd.DataFrame({
             "ds": last + pd.to_timedelta(np.arange(1, cfg.horizon + 1), unit="h"),
             "yhat": yhat, "yhat_lower": yhat - w, "yhat_upper": yhat + w,
-            "spec": cfg.spec(d_seasonal)})
+            "spec": cfg.spec(d_seasonal, fitted)})
         out["phi"] = [list(map(float, phi))] * len(out)
         for k in keys:
             out[k] = pdf[k].iloc[0]

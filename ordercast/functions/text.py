@@ -26,4 +26,4 @@ def status_key(c: Column | str) -> Column:
 
 def is_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits."""
-    return col_(c).rlike("^[0-9]+$")
+    return col_(c).rlike(r"^[0-9]+\z")

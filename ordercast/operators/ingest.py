@@ -65,10 +65,17 @@ def partition_of(ds) -> "F.Column":
     return month_start(ds)
 
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rollup (``sender, ds, orders``) of a month-partitioned folder."""
+def read_rollup(spark: SparkSession, path: str, since=None) -> DataFrame:
+    """The stored rollup (``sender, ds, orders``) of a month-partitioned folder.
+
+    With ``since`` only the months from that time's on are read.
+    """
     schema = T.StructType(TXN_STATS_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*ROLLUP_COLUMNS)
+    stored = spark.read.schema(schema).parquet(path)
+    if since is not None:
+        stored = stored.where(F.col(PARTITION) >= F.lit(since.date().replace(day=1)))
+    # a row without a count stands for a month that has become empty
+    return stored.where(F.col("orders").isNotNull()).select(*ROLLUP_COLUMNS)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -86,9 +93,39 @@ def write_partitions(df: DataFrame, path: str) -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
+def _record_path(path: str) -> str:
+    return f"{path.rstrip('/')}_sync"
+
+
+def _record(spark: SparkSession, path: str, stage: str) -> None:
+    spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.mode("overwrite").json(_record_path(path))
+
+
+def finish_interrupted(spark: SparkSession, path: str) -> None:
+    """Apply again what a run had staged but may not have written to all months."""
+    if path_exists(spark, _record_path(path)):
+        left = spark.read.schema("stage string").json(_record_path(path)).where("stage <> ''").first()
+        if left:
+            write_partitions(spark.read.parquet(left["stage"]), path)
+            _record(spark, path, "")
+
+
+def replace_months(changed: DataFrame, path: str) -> None:
+    """Replace the months of ``changed`` so that an interrupted run can be finished.
+
+    Months are replaced one by one.  The new content is staged first and recorded beside the
+    table, and the record is cleared after the last month.
+    """
+    spark, stage = changed.sparkSession, new_work_path(changed.sparkSession, "rollup_stage")
+    changed.write.parquet(stage)
+    _record(spark, path, stage)
+    write_partitions(spark.read.parquet(stage), path)
+    _record(spark, path, "")
+
+
 def create_rollup(rollup: DataFrame, path: str) -> None:
     """Store an existing rollup (for example one loaded elsewhere) as a month-partitioned table."""
-    write_partitions(normalize_rollup(rollup), path)
+    replace_months(normalize_rollup(rollup), path)
 
 
 def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
@@ -104,9 +141,10 @@ def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
        folder and then replaces exactly those months.  Older months are untouched.
 
     With no stored rollup every hour is counted.  Rerunning with an unchanged
-    source reproduces the same table; a run that fails before the final write
-    leaves the stored table as it was.
+    source reproduces the same table.  A run that stopped while it replaced
+    months is finished first.
     """
+    finish_interrupted(spark, path)
     exists = path_exists(spark, path)
     mark = None
     if exists:
@@ -119,12 +157,12 @@ def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
         changed = recount
     else:
         mark_lit = F.lit(mark).cast("timestamp_ntz")
-        kept = (read_rollup(spark, path)
-                .where((partition_of("ds") >= partition_of(mark_lit)) & (F.col("ds") < mark_lit)))
-        changed = kept.unionByName(recount)
-    stage = new_work_path(spark, "rollup_stage")
-    changed.write.parquet(stage)
-    write_partitions(spark.read.parquet(stage), path)
+        kept = read_rollup(spark, path, since=mark).where(F.col("ds") < mark_lit)
+        # keeps the mark's month among those replaced when none of its hours is left
+        emptied = spark.range(1).select(F.lit("").alias("sender"), mark_lit.alias("ds"),
+                                        F.lit(None).cast("long").alias("orders"))
+        changed = kept.unionByName(recount).unionByName(emptied)
+    replace_months(changed, path)
     return read_rollup(spark, path)
 
 

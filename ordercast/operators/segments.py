@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,21 @@ def order_history(txn: DataFrame, doc_codes: DataFrame, lookup: DataFrame,
                  F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("monetary")))
 
 
-def segment_partners(history: DataFrame, as_of: str, churn_days: int = 365,
-                     new_days: int = 365, loyal_orders: int = 10) -> DataFrame:
-    """Label each partner; the first matching rule wins.
+def pair_history(txn: DataFrame, doc_codes: DataFrame, ts: str = "source_insert_date") -> DataFrame:
+    """First and last order time and number of orders of each trimmed (sender, receiver), in that direction.
+
+    Copies and updates of a document count once, by its last row in stored order.
+    """
+    kinds = doc_codes.where(F.col("is_order")).select(F.col("doc_code").alias("_code"))
+    rows = (txn.where(F.col(ts).isNotNull() & F.col("receiver").isNotNull())
+            .join(F.broadcast(kinds), trimmed(txn["doc_code"]) == kinds["_code"], "left_semi"))
+    return (current_versions(rows).groupBy(trimmed("sender").alias("sender"), trimmed("receiver").alias("receiver"))
+            .agg(F.min(ts).alias("first_order"), F.max(ts).alias("last_order"), F.count(F.lit(1)).alias("orders")))
+
+
+def segment_partners(history: DataFrame, as_of: str, churn_days: int = 365, new_days: int = 365,
+                     loyal_orders: int = 10, keys: Sequence[str] = ("tp_code",)) -> DataFrame:
+    """Label each partner, or other ``keys``; the first matching rule wins.
 
     churned: last order more than ``churn_days`` before ``as_of``;
     new: first order at most ``new_days`` before it; loyal: at least
@@ -64,7 +78,7 @@ def segment_partners(history: DataFrame, as_of: str, churn_days: int = 365,
            .when(F.col("first_order") >= F.timestamp_add("DAY", F.lit(-new_days), asof), "new")
            .when(F.col("orders") >= loyal_orders, "loyal")
            .otherwise("regular"))
-    return history.select("tp_code", "first_order", "last_order", "orders", seg.alias("segment"))
+    return history.select(*keys, "first_order", "last_order", "orders", seg.alias("segment"))
 
 
 def rfm_scores(history: DataFrame, as_of: str, quantiles: int = 5) -> DataFrame:

@@ -55,6 +55,12 @@ def forecast_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_forecast(series, ["tp_code"], job="partner_forecast")[1]
 
 
+def forecast_partners_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner forecast learned from a history in which hours without documents count as zero."""
+    series = _materialize(S.gap_fill(Tables(spark, data_dir).partner_series()), "partner_dense")
+    return _fit_and_forecast(series, ["tp_code"], job="partner_forecast_dense")[1]
+
+
 def forecast_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same model per sender id: thousands of independent series."""
     counts = TX.hourly_counts(Tables(spark, data_dir).txn()).withColumnRenamed("orders", "y")
@@ -168,39 +174,44 @@ def global_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _global(dense, ["tp_code"], 500)
 
 
-def _holdout(series: DataFrame, hours: int = 500):
-    w = Window.partitionBy("tp_code").orderBy(F.col("ds").desc())
-    ranked = series.withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") > hours).drop("_rn"), ranked.where(F.col("_rn") <= hours).drop("_rn")
+def _holdout(series: DataFrame, hours: int) -> DataFrame:
+    """Add ``cut``: each series' last ``hours`` calendar hours, or last fifth if shorter, come after it."""
+    span = series.groupBy("tp_code").agg(F.min("ds").alias("_first"), F.max("ds").alias("_last"))
+    held = F.least(F.lit(hours), F.floor(F.timestamp_diff("HOUR", F.col("_first"), F.col("_last")) / 5)).cast("int")
+    return series.join(span.select("tp_code", F.timestamp_add("HOUR", -held, F.col("_last")).alias("cut")), "tp_code")
 
 
 def select_best_model(spark: SparkSession, data_dir: str, holdout_hours: int = 500) -> DataFrame:
-    """Per partner, the method with the lowest RMSE on its last ``holdout_hours`` observed hours.
+    """Per partner, the method with the lowest RMSE on the observed hours among its last calendar hours.
 
-    Candidates: the seasonal trend model, the seasonal autoregression, the
-    global regression and the calendar average, each trained without the
-    held-out hours.  Returns every candidate's score and marks the best.
+    Candidates: the seasonal trend model, the seasonal autoregression, the global regression and
+    the calendar average, each trained without the held-out hours, of which all cover the same.
+    Returns every candidate's score and marks the best.  A partner whose history is too short to
+    hold anything out has one row: the calendar average, marked best, without an error.
     """
-    series = _materialize(Tables(spark, data_dir).partner_series(), "best_model_series")
-    train, test = _holdout(series, holdout_hours)
-    test = test.select("tp_code", "ds", "y")
-    models = fit_models(train, ["tp_code"])
-    trend = clip_nonnegative(SC.score(test, models, ["tp_code"])).select("tp_code", "ds", "y", "yhat")
-    dense = S.gap_fill(train)
-    arima = _arima(dense, cfg=replace(ArimaConfig(), horizon=24 * 366 * 2))
-    global_fc = _global(dense, ["tp_code"], 500)
-    cal = _calendar(train, test.select("tp_code", "ds")).select("tp_code", "ds", "yhat")
-    cands = [("seasonal_trend", trend.select("tp_code", "ds", "yhat")),
-             ("arima", arima.select("tp_code", "ds", "yhat")),
-             ("global", global_fc),
-             ("calendar_average", cal)]
+    series = _materialize(_holdout(Tables(spark, data_dir).partner_series(), holdout_hours), "best_model_series")
+    test = series.where("ds > cut").select("tp_code", "ds", "y")
+    tested = series.join(test.select("tp_code").distinct(), "tp_code", "left_semi")
+    train = tested.where("ds <= cut").select("tp_code", "ds", "y")
+    # the hours up to the cut are known, if only to be empty, so forecasts begin right after it
+    ends = tested.select("tp_code", F.col("cut").alias("ds"), F.lit(0).alias("y")).distinct()
+    known = train.unionByName(ends).groupBy("tp_code", "ds").agg(F.sum("y").alias("y"))
+    dense = _materialize(S.gap_fill(known), "best_model_dense")
+    predictions = {
+        "seasonal_trend": clip_nonnegative(SC.score(test, fit_models(train, ["tp_code"]), ["tp_code"])),
+        "arima": _arima(dense, cfg=replace(ArimaConfig(), horizon=holdout_hours)),
+        "global": _global(dense, ["tp_code"], holdout_hours),
+        "calendar_average": _calendar(train, test.select("tp_code", "ds"))}
     scores = None
-    for name, pred in cands:
-        j = test.join(pred, ["tp_code", "ds"], "left")
-        s = j.groupBy("tp_code").agg(M.rmse().alias("rmse"), F.count("yhat").alias("n_scored"),
-                                     F.count(F.lit(1)).alias("n_test")).withColumn("method", F.lit(name))
-        scores = s if scores is None else scores.unionByName(s)
-    scores = scores.where(F.col("n_scored") == F.col("n_test"))
-    w = Window.partitionBy("tp_code").orderBy(F.col("rmse").asc_nulls_last(), "method")
-    return (scores.withColumn("_r", F.row_number().over(w))
-            .select("tp_code", "method", "rmse", "n_test", (F.col("_r") == 1).alias("best")))
+    for name, predicted in predictions.items():
+        matched = test.join(predicted.select("tp_code", "ds", "yhat"), ["tp_code", "ds"], "left")
+        own = (matched.groupBy("tp_code").agg(M.rmse().alias("rmse"), F.count(F.lit(1)).alias("n_test"),
+                                              F.count("yhat").alias("n_scored"))
+               .where("n_scored = n_test").select("tp_code", F.lit(name).alias("method"), "rmse", "n_test"))
+        scores = own if scores is None else scores.unionByName(own)
+    order = Window.partitionBy("tp_code").orderBy(F.col("rmse").asc_nulls_last(), "method")
+    scores = _materialize(scores.withColumn("best", F.row_number().over(order) == 1), "best_model_scores")
+    untested = series.select("tp_code").distinct().join(scores, "tp_code", "left_anti").select(
+        "tp_code", F.lit("calendar_average").alias("method"), F.lit(None).cast("double").alias("rmse"),
+        F.lit(0).cast("long").alias("n_test"), F.lit(True).alias("best"))
+    return scores.unionByName(untested)

@@ -49,7 +49,9 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, state_dir: str | None
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     state = state_dir or stable_path(spark, f"refresh/{digest}")
     source = t.txn()
-    run = source.agg(F.date_format(F.max("source_insert_date"), "yyyyMMdd'T'HHmmss")).first()[0] or "empty"
+    # late rows and rows of the same second make a new run too
+    latest, rows = source.agg(F.date_format(F.max("source_insert_date"), "yyyyMMdd'T'HHmmssSSSSSS"), F.count("*")).first()
+    run = f"{latest or 'empty'}-{rows}"
     run_dir = f"{state}/runs/{run}"
     rollup = f"{state}/rollup"
     if not _committed(spark, f"{run_dir}/series"):

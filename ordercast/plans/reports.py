@@ -151,6 +151,13 @@ def partner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return SG.segment_partners(_order_history(spark, data_dir), AS_OF)
 
 
+def partner_pair_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trading pair of sender and receiver labelled churned, new, loyal or regular."""
+    t = Tables(spark, data_dir)
+    history = SG.pair_history(t.txn(with_row_order=True), t.doc_codes())
+    return SG.segment_partners(history, AS_OF, keys=("sender", "receiver"))
+
+
 def failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of each partner's documents whose current status is FAILED."""
     t = Tables(spark, data_dir)

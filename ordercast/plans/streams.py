@@ -9,14 +9,17 @@ from ..session import configure, new_work_path
 from ..sources.tables import TXN_COLUMNS
 from ..streaming import jobs as J
 
-TXN_GLOB = "edi_txn.parquet"
+
+def _txn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as a stream; the pattern fits a single file as well as a folder of part files."""
+    return J.read_stream(spark, f"{data_dir}/edi_txn.parquet*")
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into an hourly rollup table (upserted per batch) and return the table."""
     configure(spark)
     base = new_work_path(spark, "stream_hourly_stats")
-    q = J.stream_hourly_counts(J.read_stream(spark, data_dir, TXN_GLOB), f"{base}/rollup",
+    q = J.stream_hourly_counts(_txn_stream(spark, data_dir), f"{base}/rollup",
                                f"{base}/checkpoint", f"{base}/stage")
     q.awaitTermination()
     return read_rollup(spark, f"{base}/rollup")
@@ -26,7 +29,7 @@ def stream_hourly_stats_watermarked(spark: SparkSession, data_dir: str) -> DataF
     """Stream closed hours with a two-hour lateness allowance; return the emitted hours."""
     configure(spark)
     base = new_work_path(spark, "stream_watermarked")
-    q = J.stream_watermarked_counts(J.read_stream(spark, data_dir, TXN_GLOB), f"{base}/out",
+    q = J.stream_watermarked_counts(_txn_stream(spark, data_dir), f"{base}/out",
                                     f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/out")
@@ -36,6 +39,6 @@ def stream_mirror_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a mirror folder; return the mirror's rows."""
     configure(spark)
     base = new_work_path(spark, "stream_mirror")
-    q = J.stream_mirror(J.read_stream(spark, data_dir, TXN_GLOB), f"{base}/mirror", f"{base}/checkpoint")
+    q = J.stream_mirror(_txn_stream(spark, data_dir), f"{base}/mirror", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/mirror").select(*TXN_COLUMNS)
