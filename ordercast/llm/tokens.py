@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from ordercast.llm.words import LOWER, chunks
 
 #: Words whose ids a Python worker remembers, about 200 bytes each.
-MEMORY = 350_000
+MEMORY = 1_500_000
 #: Text of which the new words are encoded together.
 TEXT_BYTES = 2 << 20
 IS_ALNUM = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
