@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.llm.huffman import CHECKPOINT, Code, build_code, canonical_code, decode, decode_tables, encode
-from ordercast.llm.tokens import encode_column, word_tokenizer
+from ordercast.llm.tokens import encode_column, forget_words, word_tokenizer
 from ordercast.session import materialize
 
 DOCS_PER_PART = 10_000
@@ -73,6 +73,8 @@ def _unpack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _encode_documents(shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # workers live on, and later jobs need the memory
+        forget_words()
         for batch in batches:
             for first, ids, sizes in _id_chunks(batch):
                 data, ends, within = encode(shared.value, ids, sizes)

@@ -85,6 +85,12 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+def forget_words() -> None:
+    """Free the words that this Python worker remembers, once all texts of a job are tokenized."""
+    word_tokenizer.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def encode_column(tokenizer: WordTokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[int, list[bytes]]]:
     """Yield ``(first row, ids of each text)`` for chunks of a text column; a null counts as empty."""
     for first, data, offsets in chunks(texts, TEXT_BYTES):
