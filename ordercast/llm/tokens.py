@@ -16,6 +16,8 @@ from ordercast.llm.words import LOWER, chunks
 MEMORY = 1_500_000
 #: Text of which the new words are encoded together.
 TEXT_BYTES = 2 << 20
+#: New words that are encoded in one call; the tokenizer's results are large until their ids are taken.
+GROUP = 2048
 IS_ALNUM = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 IS_STOP = np.isin(np.arange(256), list(b".,!?;:|#$%&*"))
 PROBES = ("ab 1\n c", "Ab, c. d.e", "a.) 1,5 ...b", "a!! b|c d### é. 9%*& $1 ò;:")
@@ -69,14 +71,18 @@ class WordTokenizer:
             self.known = {}
         split = [text.split() for text in texts]
         new = list(set().union(*split).difference(self.known))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        for first in range(0, len(new), GROUP):
+            self._learn(new[first:first + GROUP])
+        close, get = np.array([end_id], self.dtype).tobytes(), self.known.__getitem__
+        return [b"".join(map(get, own)) + close for own in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
         ids = np.fromiter((x for own in found for x in own), self.dtype).tobytes()
         end = 0
-        for word, own in zip(new, found, strict=True):
+        for word, own in zip(words, found, strict=True):
             begin, end = end, end + len(own) * self.dtype.itemsize
             self.known[word] = ids[begin:end]
-        close, get = np.array([end_id], self.dtype).tobytes(), self.known.__getitem__
-        return [b"".join(map(get, own)) + close for own in split]
 
 
 @lru_cache(maxsize=1)
