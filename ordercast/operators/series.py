@@ -27,16 +27,17 @@ def gap_fill(series: DataFrame, keys: Sequence[str] = ("tp_code",), ts: str = "d
              value: str = "y") -> DataFrame:
     """Dense hourly grid from each series' first to last hour; missing hours are 0.
 
-    Adds ``is_observed``.  The grid is generated per key with ``sequence``,
-    then left-joined to the observations on (keys, ds).
+    Adds ``is_observed``.  Each row is expanded up to the hour before the
+    series' next row, so the input is read once and nothing is joined.
     """
     keys = list(keys)
-    bounds = series.groupBy(*keys).agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    grid = bounds.select(*keys, F.explode(hour_sequence("_lo", "_hi")).alias(ts))
-    obs = series.select(*keys, ts, F.col(value).alias("_v"))
-    return (grid.join(obs, keys + [ts], "left")
-            .select(*keys, ts, F.coalesce(F.col("_v"), F.lit(0.0)).cast("double").alias(value),
-                    F.col("_v").isNotNull().alias("is_observed")))
+    following = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
+    until = F.greatest(F.col(ts), F.coalesce(add_hours(following, F.lit(-1)), F.col(ts)))
+    rows = series.select(*keys, F.col(ts).alias("_from"), until.alias("_to"), F.col(value).alias("_v"))
+    observed = (F.col(ts) == F.col("_from")) & F.col("_v").isNotNull()
+    return (rows.select(*keys, "_from", "_v", F.explode(hour_sequence("_from", "_to")).alias(ts))
+            .select(*keys, ts, F.when(observed, F.col("_v")).otherwise(F.lit(0.0)).cast("double").alias(value),
+                    observed.alias("is_observed")))
 
 
 _BUCKETS = {
@@ -58,10 +59,13 @@ def resample(series: DataFrame, grain: str, keys: Sequence[str] = ("tp_code",),
     bucket_of, step = _BUCKETS[grain]
     sums = (series.select(*keys, bucket_of(F.col(ts)).alias("bucket"), value)
             .groupBy(*keys, "bucket").agg(F.sum(value).alias("_v")))
-    bounds = sums.groupBy(*keys).agg(F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(step))).alias("bucket"))
-    return (grid.join(sums, keys + ["bucket"], "left")
-            .select(*keys, "bucket", F.coalesce("_v", F.lit(0.0)).cast("double").alias(value)))
+    # each bucket is expanded up to the day before the series' next one
+    following = F.lead("bucket").over(Window.partitionBy(*keys).orderBy("bucket"))
+    rows = sums.select(*keys, F.col("bucket").alias("_from"), "_v",
+                       F.coalesce(F.date_sub(following, 1), F.col("bucket")).alias("_to"))
+    filled = rows.select(*keys, "_from", "_v", F.explode(F.sequence("_from", "_to", F.expr(step))).alias("bucket"))
+    total = F.when(F.col("bucket") == F.col("_from"), F.coalesce("_v", F.lit(0.0))).otherwise(F.lit(0.0))
+    return filled.select(*keys, "bucket", total.cast("double").alias(value))
 
 
 def future_frame(series: DataFrame, keys: Sequence[str] = ("tp_code",), ts: str = "ds",

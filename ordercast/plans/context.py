@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.partners import partner_hourly_series, partner_lookup
-from ..session import configure
+from ..session import configure, materialize
 from ..sources.tables import read_table
 
 
@@ -40,3 +40,7 @@ class Tables:
     def partner_series(self) -> DataFrame:
         """Hourly '940' documents per partner: ``tp_code, ds, y``."""
         return partner_hourly_series(self.txn(), self.lookup())
+
+    def stored_partner_series(self) -> DataFrame:
+        """The same series stored once, for jobs that read it several times: the log is scanned once."""
+        return materialize(self.partner_series(), "partner_series")

@@ -22,7 +22,7 @@ from ..functions import metrics as M
 from ..operators import series as S
 from ..operators import transactions as TX
 from ..operators.evaluation import clip_nonnegative
-from ..session import new_work_path
+from ..session import materialize
 from .context import Tables
 
 MODEL_COLUMNS = ["t_start", "t_span_seconds", "y_scale", "k", "m", "sigma_obs", "changepoints",
@@ -30,40 +30,34 @@ MODEL_COLUMNS = ["t_start", "t_span_seconds", "y_scale", "k", "m", "sigma_obs",
 BAND = ["yhat", "yhat_lower", "yhat_upper"]
 
 
-def _materialize(df: DataFrame, job: str) -> DataFrame:
-    path = new_work_path(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _fit_and_forecast(series: DataFrame, keys, cfg: ModelConfig = ModelConfig(), job: str = "forecast"):
-    models = _materialize(fit_models(series, keys, cfg), f"{job}_models")
+    models = materialize(fit_models(series, keys, cfg), f"{job}_models")
     fc = forecast(series, models, keys)
-    return models, _materialize(fc.select(*keys, "ds", *BAND), job)
+    return models, materialize(fc.select(*keys, "ds", *BAND), job)
 
 
 def fit_partner_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One seasonal trend model row per partner, fitted in parallel and stored."""
     series = Tables(spark, data_dir).partner_series()
-    models = _materialize(fit_models(series, ["tp_code"]), "partner_models")
+    models = materialize(fit_models(series, ["tp_code"]), "partner_models")
     return models.select("tp_code", *MODEL_COLUMNS)
 
 
 def forecast_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partner: fitted values over observed hours and 500 hours ahead, clipped at 0."""
-    series = Tables(spark, data_dir).partner_series()
+    series = Tables(spark, data_dir).stored_partner_series()
     return _fit_and_forecast(series, ["tp_code"], job="partner_forecast")[1]
 
 
 def forecast_partners_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner forecast learned from a history in which hours without documents count as zero."""
-    series = _materialize(S.gap_fill(Tables(spark, data_dir).partner_series()), "partner_dense")
+    series = materialize(S.gap_fill(Tables(spark, data_dir).partner_series()), "partner_dense")
     return _fit_and_forecast(series, ["tp_code"], job="partner_forecast_dense")[1]
 
 
 def forecast_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same model per sender id: thousands of independent series."""
-    counts = TX.hourly_counts(Tables(spark, data_dir).txn()).withColumnRenamed("orders", "y")
+    counts = materialize(TX.hourly_counts(Tables(spark, data_dir).txn()).withColumnRenamed("orders", "y"), "sender_series")
     return _fit_and_forecast(counts, ["sender"], job="sender_forecast")[1]
 
 
@@ -73,7 +67,7 @@ def forecast_pair_doc_series(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("receiver").isNotNull() & F.col("doc_code").isNotNull())
               .withColumnRenamed("docs", "y"))
     keys = ["sender", "receiver", "doc_code"]
-    return _fit_and_forecast(counts, keys, job="pair_doc_forecast")[1]
+    return _fit_and_forecast(materialize(counts, "pair_doc_series"), keys, job="pair_doc_forecast")[1]
 
 
 CAPPED = ModelConfig(growth="logistic", cap_headroom=1000.0, floor=0.0)
@@ -84,7 +78,7 @@ def capped_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values are kept within [0, cap], each column on its own.
     """
-    series = Tables(spark, data_dir).partner_series()
+    series = Tables(spark, data_dir).stored_partner_series()
     models, fc = _fit_and_forecast(series, ["tp_code"], CAPPED, job="capped_forecast")
     cap = models.select("tp_code", (F.col("cap") * F.col("y_scale")).alias("_cap"))
     j = fc.join(cap, "tp_code")
@@ -99,7 +93,7 @@ def refit_from_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     saved fit) the fit starts cold.
     """
     t = Tables(spark, data_dir)
-    series = t.partner_series()
+    series = t.stored_partner_series()
     return refit(series, SC.latest_models(t.saved_models()), "refit_models").select(
         "tp_code", "warm", "k", "m", "sigma_obs", "changepoints", "delta", "beta", "feature_names", "status")
 
@@ -119,7 +113,7 @@ def warm_starts(series: DataFrame, previous: DataFrame, cfg: ModelConfig = Model
 def refit(series: DataFrame, previous: DataFrame, job: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Fit every series, warm-started where ``previous`` has usable parameters; adds ``warm``."""
     warm = warm_starts(series, previous, cfg)
-    models = _materialize(fit_models(series, ["tp_code"], cfg, warm_start=warm), job)
+    models = materialize(fit_models(series, ["tp_code"], cfg, warm_start=warm), job)
     flagged = models.join(warm.select("tp_code", F.lit(True).alias("warm")), "tp_code", "left")
     return flagged.withColumn("warm", F.coalesce("warm", F.lit(False)))
 
@@ -131,14 +125,14 @@ def backtest_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows of every fold with the size of its training history."""
-    series = Tables(spark, data_dir).partner_series()
+    series = Tables(spark, data_dir).stored_partner_series()
     return BT.folds(series, BT.cutoffs(series))
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit at every cutoff (all folds in parallel) and predict each fold's horizon."""
-    series = Tables(spark, data_dir).partner_series()
-    return _materialize(BT.cross_validate(series), "cross_validate")
+    series = Tables(spark, data_dir).stored_partner_series()
+    return materialize(BT.cross_validate(series), "cross_validate")
 
 
 def cross_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +142,7 @@ def cross_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy by horizon day of the calendar-average forecaster."""
-    series = Tables(spark, data_dir).partner_series()
+    series = Tables(spark, data_dir).stored_partner_series()
     cuts = BT.cutoffs(series)
     test = BT.folds(series, cuts)
     pred = BT.calendar_mean_forecast(series, cuts, test)
@@ -157,7 +151,7 @@ def backtest_calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected orders per partner hour from the same weekday, month and hour in its history."""
-    series = Tables(spark, data_dir).partner_series()
+    series = Tables(spark, data_dir).stored_partner_series()
     frame = S.future_frame(series, periods=500)
     return _calendar(series, frame)
 
@@ -189,14 +183,14 @@ def select_best_model(spark: SparkSession, data_dir: str, holdout_hours: int = 5
     Returns every candidate's score and marks the best.  A partner whose history is too short to
     hold anything out has one row: the calendar average, marked best, without an error.
     """
-    series = _materialize(_holdout(Tables(spark, data_dir).partner_series(), holdout_hours), "best_model_series")
+    series = materialize(_holdout(Tables(spark, data_dir).partner_series(), holdout_hours), "best_model_series")
     test = series.where("ds > cut").select("tp_code", "ds", "y")
     tested = series.join(test.select("tp_code").distinct(), "tp_code", "left_semi")
     train = tested.where("ds <= cut").select("tp_code", "ds", "y")
     # the hours up to the cut are known, if only to be empty, so forecasts begin right after it
     ends = tested.select("tp_code", F.col("cut").alias("ds"), F.lit(0).alias("y")).distinct()
     known = train.unionByName(ends).groupBy("tp_code", "ds").agg(F.sum("y").alias("y"))
-    dense = _materialize(S.gap_fill(known), "best_model_dense")
+    dense = materialize(S.gap_fill(known), "best_model_dense")
     predictions = {
         "seasonal_trend": clip_nonnegative(SC.score(test, fit_models(train, ["tp_code"]), ["tp_code"])),
         "arima": _arima(dense, cfg=replace(ArimaConfig(), horizon=holdout_hours)),
@@ -210,7 +204,7 @@ def select_best_model(spark: SparkSession, data_dir: str, holdout_hours: int = 5
                .where("n_scored = n_test").select("tp_code", F.lit(name).alias("method"), "rmse", "n_test"))
         scores = own if scores is None else scores.unionByName(own)
     order = Window.partitionBy("tp_code").orderBy(F.col("rmse").asc_nulls_last(), "method")
-    scores = _materialize(scores.withColumn("best", F.row_number().over(order) == 1), "best_model_scores")
+    scores = materialize(scores.withColumn("best", F.row_number().over(order) == 1), "best_model_scores")
     untested = series.select("tp_code").distinct().join(scores, "tp_code", "left_anti").select(
         "tp_code", F.lit("calendar_average").alias("method"), F.lit(None).cast("double").alias("rmse"),
         F.lit(0).cast("long").alias("n_test"), F.lit(True).alias("best"))

@@ -50,7 +50,7 @@ def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     hours) are scored: the inner join would drop every other hour anyway.
     """
     t = Tables(spark, data_dir)
-    series = t.partner_series()
+    series = t.stored_partner_series()
     models = _latest(spark, data_dir)
     span = models.select("tp_code", F.col("t_start").alias("_lo"),
                          F.timestamp_add("HOUR", F.lit(500), F.timestamp_add(

@@ -103,6 +103,6 @@ def test_capped_forecast_stays_between_floor_and_cap(spark):
     cap = m.cap * m.y_scale
     fc = forecast(df, models, ["tp_code"]).collect()
     assert all(0.0 <= r.yhat for r in fc)
-    assert all(r.yhat <= cap * 1.5 for r in fc)
+    assert all(r.yhat <= cap for r in fc)
     ys = df.agg(F.max("y")).first()[0]
     assert cap == pytest.approx(ys + 1000.0)

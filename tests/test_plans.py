@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from ordercast.plans import ingestion, volume
+import pytest
+
+from ordercast.plans import forecasting, ingestion, volume
 
 
 def plan_of(df) -> str:
@@ -44,3 +46,16 @@ def test_current_version_needs_no_global_sort(spark, sf001):
     # a partial aggregate per task, then one merge per txn_id: no window, no range partitioning
     assert "Window" not in plan and "rangepartitioning" not in plan
     assert plan.count("Aggregate") >= 2 and "hashpartitioning(txn_id" in plan
+
+
+@pytest.mark.parametrize("job", [volume.gap_filled_hourly, volume.daily_volume_filled, volume.weekly_volume_filled,
+                                 volume.monthly_volume_filled, forecasting.arima_forecast])
+def test_filled_series_scan_the_log_once(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    assert sum("Location" in line and "edi_txn" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("job", [forecasting.calendar_forecast, forecasting.backtest_folds,
+                                 forecasting.backtest_calendar_metrics])
+def test_jobs_that_reuse_the_series_read_it_stored(spark, sf001, job):
+    assert "edi_txn" not in plan_of(job(spark, sf001))
