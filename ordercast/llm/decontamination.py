@@ -14,6 +14,10 @@ from ordercast.session import materialize
 WINDOW = 6
 STEP = 3
 MIN_SHARE = 0.5
+#: So many words of an item in a row, all unchanged, count whatever their share.
+LONG_RUN = 30
+#: Parts of a copy are also looked for so many words beside the places that windows give.
+REACH = 3
 #: Units that count as exchangeable after a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s min h hours minutes seconds days weeks years meters metres "
          "kilometers miles feet inches pounds grams kilograms liters litres gallons dollars euros cents percent").split()
@@ -48,13 +52,40 @@ def template_windows(texts: DataFrame, key: str, step: int) -> DataFrame:
             .select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.window"))
 
 
+def nearby_places(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id`` and the ``shifts`` of hits that can belong to one copy.
+
+    Ranges of twice the item's length overlap by half, so that any two shifts within its length share one.
+    """
+    size = F.size("item_words")
+    ranges = F.array(*(F.floor((F.col("shift") + x) / (2 * size)) * 2 + k for k, x in enumerate((F.lit(0), size))))
+    return (hits.join(items.select("item_id", "item_words"), "item_id")
+            .select("doc_id", "item_id", "shift", F.explode(ranges).alias("range"))
+            .groupBy("doc_id", "item_id", "range").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
+            .select("doc_id", "item_id", "shifts").distinct())
+
+
+def fits(k: Column, shift: Column) -> Column:
+    """Whether the item's word ``k`` has the document's template there; null beyond either end."""
+    return F.get("template", k + shift) == F.get("item_template", k)
+
+
+def in_a_run(k: Column, shift: Column) -> Column:
+    """Whether word ``k`` is one of three in a row that fit."""
+    before, after = fits(k - 1, shift), fits(k + 1, shift)
+    return fits(k, shift) & ((before & after) | (before & fits(k - 2, shift)) | (after & fits(k + 2, shift)))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id``, ``item_id``, ``share``, ``n_changed``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Both are turned into
     templates and joined on the hashes of 6-word windows: all of an item's, every third one of a
     document's, so that any common run of 8 words is found.  Each hit places the item over the
-    document; it counts if at least ``min_share`` of the item's words fit the template there and
+    document.  Inserted and dropped words move the rest of a copy, so the words that fit are added up
+    over places close together: all at the best place, and runs of three or more at the others.
+
+    An item counts if at least ``min_share`` of its words fit, or 30 in a row are unchanged, and
     the exchanged values are consistent: equal ones were replaced by equal ones, different ones by
     different ones, or most were not replaced at all.
 
@@ -68,26 +99,34 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     wanted = materialize(template_windows(benchmark.join(items.select("item_id"), "item_id", "left_semi"), "item_id", 1)
                          .withColumnRenamed("at", "item_at"), "decontamination")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    places = (template_windows(docs, "doc_id", STEP).join(broadcast_if_small(wanted), "window")
-              .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    places = materialize(places, "decontamination")
+    hits = (template_windows(docs, "doc_id", STEP).join(broadcast_if_small(wanted), "window")
+            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    places = materialize(nearby_places(hits, items), "decontamination")
 
     found = broadcast_if_small(materialize(places.select("doc_id").distinct(), "decontamination"))
     texts = docs.join(found, "doc_id", "left_semi").select(
         "doc_id", word_list(F.col("text")).alias("words"), template_list(F.col("text")).alias("template"))
-    at = F.transform("item_template", lambda _, k: F.struct(
-        (F.get("template", k + F.col("shift")) == F.get("item_template", k)).alias("fits"),
-        F.get("item_template", k).isin(*SLOTS).alias("slot"),
-        F.get("item_words", k).alias("old"), F.get("words", k + F.col("shift")).alias("new")))
+    numbers = F.sequence(F.lit(0), F.size("item_template") - 1)
+    best = F.array_max(F.transform("shifts", lambda shift: F.struct(
+        F.size(F.filter(numbers, lambda k: fits(k, shift))).alias("n"), shift.alias("shift"))))["shift"]
+    around = F.array_distinct(F.flatten(F.transform("shifts", lambda x: F.sequence(x - REACH, x + REACH))))
+    # the place that each word of the item is read at, null if it fits at none
+    chosen = F.transform(numbers, lambda k: F.when(fits(k, F.col("best")), F.col("best")).otherwise(
+        F.get(F.filter("around", lambda shift: in_a_run(k, shift)), F.lit(0))))
+    pairs = F.transform("chosen", lambda shift, k: F.struct(
+        shift.isNotNull().alias("fits"), F.get("item_template", k).isin(*SLOTS).alias("slot"),
+        F.get("item_words", k).alias("old"), F.get("words", k + shift).alias("new")))
     fitting = F.filter("pairs", lambda x: x["fits"])
     slots = F.filter("fitting", lambda x: x["slot"])
+    unchanged = F.array_join(F.transform("pairs", lambda x: F.when(x["old"] == x["new"], "=").otherwise(".")), "")
     changed = F.size(F.filter("slots", lambda x: x["old"] != x["new"]))
     kinds = [F.size(F.array_distinct(F.transform("slots", take)))
              for take in (lambda x: x["old"], lambda x: x["new"], lambda x: F.struct(x["old"], x["new"]))]
     consistent = ((kinds[0] == kinds[2]) & (kinds[1] == kinds[2])) | (2 * changed <= F.size("slots"))
     return (places.join(texts, "doc_id").join(items, "item_id")
-            .select("doc_id", "item_id", at.alias("pairs")).withColumn("fitting", fitting).withColumn("slots", slots)
-            .where(F.size("fitting") >= min_share * F.size("pairs")).where(consistent)
+            .withColumns({"best": best, "around": around}).withColumn("chosen", chosen)
+            .select("doc_id", "item_id", pairs.alias("pairs")).withColumn("fitting", fitting).withColumn("slots", slots)
+            .where((F.size("fitting") >= min_share * F.size("pairs")) | unchanged.contains("=" * LONG_RUN)).where(consistent)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct((F.size("fitting") / F.size("pairs")).alias("share"), (-changed).alias("kept"))).alias("best"))
             .select("doc_id", "item_id", "best.share", (-F.col("best.kept")).alias("n_changed")))

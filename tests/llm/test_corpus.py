@@ -60,6 +60,17 @@ def test_benchmark_items_are_found_with_exchanged_values(spark, odd_docs, prose)
     assert find_benchmark_items(odd_docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_parts(spark, prose):
+    words, long = prose(3, 24).split(), prose(4, 400)
+    inserted = [*words[:8], "xu", *words[8:16], "xu", "xu", *words[16:]]
+    dropped = words[:8] + words[9:16] + words[18:]
+    texts = [f"{prose(k + 20, 50)} {' '.join(text)} {prose(k + 30, 50)}"
+             for k, text in enumerate([inserted, dropped, long.split()[100:280], words[:8]])]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, long)], "item_id long, text string")
+    rows = find_benchmark_items(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), items).collect()
+    assert {(row["doc_id"], row["item_id"]): round(row["share"], 2) for row in rows} == {(0, 1): 1, (1, 1): 0.88, (2, 2): 0.45}
+
+
 def test_permutation_is_a_bijection(spark):
     moved = spark.range(1000).select(permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "x").alias("y"))
     assert moved.distinct().count() == 1000 and moved.where("length(y) <> 3").count() == 0
