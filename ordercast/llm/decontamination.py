@@ -76,6 +76,27 @@ def in_a_run(k: Column, shift: Column) -> Column:
     return fits(k, shift) & ((before & after) | (before & fits(k - 2, shift)) | (after & fits(k + 2, shift)))
 
 
+def is_consistent(fitting: Column, slots: Column, changed: Column) -> Column:
+    """Whether the exchanged values can come from asking the same question with other values.
+
+    That holds if equal values were replaced by equal ones and different ones by different ones, or
+    if most were not replaced.  Where at least half of the fitting words are unchanged, single
+    exceptions are allowed, as numbers drawn anew often coincide: half of the numbers may break the
+    mapping from old to new values, and half of the repetitions of names and units.  A slot beside a
+    word that does not fit is not judged then, as its value may have got another number of words.
+    """
+    def kinds(some: Column, *fields: str) -> Column:
+        return F.size(F.array_distinct(F.transform(some, lambda x: F.struct(*(x[field] for field in fields)))))
+
+    pairs = kinds(slots, "old", "new")
+    strict = (kinds(slots, "old") == pairs) & (kinds(slots, "new") == pairs)
+    numbers = F.filter(slots, lambda x: x["framed"] & (x["kind"] == SLOTS[0]))
+    labels = F.filter(slots, lambda x: x["framed"] & (x["kind"] != SLOTS[0]))
+    broken = [kinds(some, "old", "new") - kinds(some, "old") for some in (numbers, labels)]
+    mostly = (2 * broken[0] <= F.size(numbers)) & (2 * broken[1] <= F.size(labels) - kinds(labels, "old"))
+    return strict | (2 * changed <= F.size(slots)) | ((2 * changed <= F.size(fitting)) & mostly)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id``, ``item_id``, ``share``, ``n_changed``.
 
@@ -86,8 +107,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     over places close together: all at the best place, and runs of three or more at the others.
 
     An item counts if at least ``min_share`` of its words fit, or 30 in a row are unchanged, and
-    the exchanged values are consistent: equal ones were replaced by equal ones, different ones by
-    different ones, or most were not replaced at all.
+    the exchanged values are consistent (``is_consistent``).
 
     ``share`` is the fitting part and ``n_changed`` the number of exchanged values, 0 for a plain
     copy.  A document has one row per item, its best.  Null texts and ids match nothing, and items
@@ -114,19 +134,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     chosen = F.transform(numbers, lambda k: F.when(fits(k, F.col("best")), F.col("best")).otherwise(
         F.get(F.filter("around", lambda shift: in_a_run(k, shift)), F.lit(0))))
     pairs = F.transform("chosen", lambda shift, k: F.struct(
-        shift.isNotNull().alias("fits"), F.get("item_template", k).isin(*SLOTS).alias("slot"),
+        shift.isNotNull().alias("fits"), F.get("item_template", k).alias("kind"),
+        (F.coalesce(fits(k - 1, shift), F.lit(True)) & F.coalesce(fits(k + 1, shift), F.lit(True))).alias("framed"),
         F.get("item_words", k).alias("old"), F.get("words", k + shift).alias("new")))
     fitting = F.filter("pairs", lambda x: x["fits"])
-    slots = F.filter("fitting", lambda x: x["slot"])
+    slots = F.filter("fitting", lambda x: x["kind"].isin(*SLOTS))
     unchanged = F.array_join(F.transform("pairs", lambda x: F.when(x["old"] == x["new"], "=").otherwise(".")), "")
     changed = F.size(F.filter("slots", lambda x: x["old"] != x["new"]))
-    kinds = [F.size(F.array_distinct(F.transform("slots", take)))
-             for take in (lambda x: x["old"], lambda x: x["new"], lambda x: F.struct(x["old"], x["new"]))]
-    consistent = ((kinds[0] == kinds[2]) & (kinds[1] == kinds[2])) | (2 * changed <= F.size("slots"))
     return (places.join(texts, "doc_id").join(items, "item_id")
             .withColumns({"best": best, "around": around}).withColumn("chosen", chosen)
             .select("doc_id", "item_id", pairs.alias("pairs")).withColumn("fitting", fitting).withColumn("slots", slots)
-            .where((F.size("fitting") >= min_share * F.size("pairs")) | unchanged.contains("=" * LONG_RUN)).where(consistent)
+            .where((F.size("fitting") >= min_share * F.size("pairs")) | unchanged.contains("=" * LONG_RUN))
+            .where(is_consistent(F.col("fitting"), F.col("slots"), changed))
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct((F.size("fitting") / F.size("pairs")).alias("share"), (-changed).alias("kept"))).alias("best"))
             .select("doc_id", "item_id", "best.share", (-F.col("best.kept")).alias("n_changed")))

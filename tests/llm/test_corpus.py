@@ -71,6 +71,15 @@ def test_benchmark_items_are_found_in_parts(spark, prose):
     assert {(row["doc_id"], row["item_id"]): round(row["share"], 2) for row in rows} == {(0, 1): 1, (1, 1): 0.88, (2, 2): 0.45}
 
 
+def test_numbers_of_a_changed_question_may_coincide(spark):
+    # an invented question
+    question = "A train with {} cars of {} seats stops at {} towns and {} people leave at each so how many stay on board"
+    items = spark.createDataFrame([(1, question.format(7, 7, 9, 12))], "item_id long, text string")
+    texts = [question.format(*values) for values in [(3, 8, 5, 6), (4, 4, 5, 5), (8, 3, 3, 2)]]
+    rows = find_benchmark_items(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), items).collect()
+    assert sorted((row["doc_id"], row["n_changed"]) for row in rows) == [(0, 4), (1, 4), (2, 4)]
+
+
 def test_permutation_is_a_bijection(spark):
     moved = spark.range(1000).select(permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "x").alias("y"))
     assert moved.distinct().count() == 1000 and moved.where("length(y) <> 3").count() == 0
