@@ -12,7 +12,6 @@ from ordercast.llm.tables import broadcast_if_small
 from ordercast.session import materialize
 
 WINDOW = 6
-STEP = 3
 MIN_SHARE = 0.5
 #: So many words of an item in a row, all unchanged, count whatever their share.
 LONG_RUN = 30
@@ -31,25 +30,24 @@ def word_list(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def template_list(text: Column) -> Column:
+def template_list(text: Column, name_at: str = NAME) -> Column:
     """The same words with a typed placeholder for each number, unit after a number, and name.
 
     A name is a capitalised word within a sentence.  Each placeholder stands for one word, so both
     lists have equal positions.
     """
     number, unit, name = SLOTS
-    text = F.regexp_replace(F.regexp_replace(text, UNIT, unit), NAME, name)
+    text = F.regexp_replace(F.regexp_replace(text, UNIT, unit), name_at, name)
     return word_list(F.regexp_replace(text, r"(?<![\p{L}\p{N}])\d+(?![\p{L}\p{N}])", number))
 
 
-def template_windows(texts: DataFrame, key: str, step: int) -> DataFrame:
-    """``key``, position from 0 and hash of every ``step``-th run of ``WINDOW`` template words."""
-    # the words are a column of their own, so they are not split again for each window
-    words, last = F.col("template"), F.size("template") - WINDOW
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    hashed = F.transform(places, lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, WINDOW)).alias("window")))
-    return (texts.select(key, template_list(F.col("text")).alias("template"))
-            .select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.window"))
+def template_windows(texts: DataFrame, key: str, lengths: Column) -> DataFrame:
+    """``key``, position from 0 and hash of every run of ``template`` words that has one of the ``lengths``."""
+    words = F.col("template")
+    hashed = F.flatten(F.transform(lengths, lambda n: F.when(F.size(words) >= n, F.transform(
+        F.sequence(F.lit(0), F.size(words) - n),
+        lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, n)).alias("window")))).otherwise(F.array())))
+    return texts.select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.window")
 
 
 def nearby_places(hits: DataFrame, items: DataFrame) -> DataFrame:
@@ -66,8 +64,8 @@ def nearby_places(hits: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def fits(k: Column, shift: Column) -> Column:
-    """Whether the item's word ``k`` has the document's template there; null beyond either end."""
-    return F.get("template", k + shift) == F.get("item_template", k)
+    """Whether the item's word ``k`` has the document's word or template there; null beyond either end."""
+    return (F.get("template", k + shift) == F.get("item_template", k)) | (F.get("words", k + shift) == F.get("item_words", k))
 
 
 def in_a_run(k: Column, shift: Column) -> Column:
@@ -101,25 +99,34 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     """Documents that hold benchmark items: ``doc_id``, ``item_id``, ``share``, ``n_changed``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Both are turned into
-    templates and joined on the hashes of 6-word windows: all of an item's, every third one of a
-    document's, so that any common run of 8 words is found.  Each hit places the item over the
-    document.  Inserted and dropped words move the rest of a copy, so the words that fit are added up
-    over places close together: all at the best place, and runs of three or more at the others.
+    templates and joined on the hashes of all 6-word windows, or of the whole template of a shorter
+    item.  Each hit places the item over the document.  Inserted and dropped words move the rest of
+    a copy, so the words that fit are added up over places close together: all at the best place,
+    and runs of three or more at the others.
 
     An item counts if at least ``min_share`` of its words fit, or 30 in a row are unchanged, and
     the exchanged values are consistent (``is_consistent``).
 
     ``share`` is the fitting part and ``n_changed`` the number of exchanged values, 0 for a plain
-    copy.  A document has one row per item, its best.  Null texts and ids match nothing, and items
-    of fewer than 8 words are too common to be evidence and are not searched for.
+    copy.  A document has one row per item, its best.  Null and empty texts and null ids match nothing.
+    An item shorter than a window needs two unchanged words if values were exchanged, so that
+    "in Paris" is not found wherever a place is named.
     """
     items = materialize(benchmark.where("item_id is not null").select(
-        "item_id", word_list(F.col("text")).alias("item_words"), template_list(F.col("text")).alias("item_template"))
-        .where(F.size("item_words") >= WINDOW + STEP - 1).dropDuplicates(["item_id"]), "decontamination")
-    wanted = materialize(template_windows(benchmark.join(items.select("item_id"), "item_id", "left_semi"), "item_id", 1)
-                         .withColumnRenamed("at", "item_at"), "decontamination")
+        "item_id", word_list(F.col("text")).alias("item_words"), template_list(F.col("text")).alias("item_template"),
+        template_list(F.col("text"), rf"{NAME}|^\p{{Lu}}\p{{Ll}}+").alias("inner_template"))
+        .where(F.size("item_words") > 0).dropDuplicates(["item_id"]), "decontamination")
+    # within a sentence, an item's capitalised first word looks like a name
+    templates = items.select("item_id", F.explode(F.array_distinct(F.array("item_template", "inner_template"))).alias("template"))
+    own_length = F.array(F.least(F.size("template"), F.lit(WINDOW)))
+    wanted = materialize(template_windows(templates, "item_id", own_length).withColumnRenamed("at", "item_at").distinct(),
+                         "decontamination")
+    lengths = items.select(F.least(F.size("item_words"), F.lit(WINDOW)).alias("n")).distinct().collect()
+    lengths = F.array(*(F.lit(row["n"]) for row in lengths))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    hits = (template_windows(docs, "doc_id", STEP).join(broadcast_if_small(wanted), "window")
+    # the words are a column of their own, so they are not split again for each window
+    templates = docs.select("doc_id", template_list(F.col("text")).alias("template"))
+    hits = (template_windows(templates, "doc_id", lengths).join(broadcast_if_small(wanted), "window")
             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     places = materialize(nearby_places(hits, items), "decontamination")
 
@@ -128,7 +135,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
         "doc_id", word_list(F.col("text")).alias("words"), template_list(F.col("text")).alias("template"))
     numbers = F.sequence(F.lit(0), F.size("item_template") - 1)
     best = F.array_max(F.transform("shifts", lambda shift: F.struct(
-        F.size(F.filter(numbers, lambda k: fits(k, shift))).alias("n"), shift.alias("shift"))))["shift"]
+        F.size(F.filter(numbers, lambda k: fits(k, shift))).alias("n"),
+        F.size(F.filter(numbers, lambda k: F.get("words", k + shift) == F.get("item_words", k))).alias("same"),
+        shift.alias("shift"))))["shift"]
     around = F.array_distinct(F.flatten(F.transform("shifts", lambda x: F.sequence(x - REACH, x + REACH))))
     # the place that each word of the item is read at, null if it fits at none
     chosen = F.transform(numbers, lambda k: F.when(fits(k, F.col("best")), F.col("best")).otherwise(
@@ -141,11 +150,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     slots = F.filter("fitting", lambda x: x["kind"].isin(*SLOTS))
     unchanged = F.array_join(F.transform("pairs", lambda x: F.when(x["old"] == x["new"], "=").otherwise(".")), "")
     changed = F.size(F.filter("slots", lambda x: x["old"] != x["new"]))
+    enough = (changed == 0) | (F.size("pairs") >= WINDOW) | (F.size("fitting") - changed >= 2)
     return (places.join(texts, "doc_id").join(items, "item_id")
             .withColumns({"best": best, "around": around}).withColumn("chosen", chosen)
             .select("doc_id", "item_id", pairs.alias("pairs")).withColumn("fitting", fitting).withColumn("slots", slots)
             .where((F.size("fitting") >= min_share * F.size("pairs")) | unchanged.contains("=" * LONG_RUN))
-            .where(is_consistent(F.col("fitting"), F.col("slots"), changed))
+            .where(is_consistent(F.col("fitting"), F.col("slots"), changed) & enough)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct((F.size("fitting") / F.size("pairs")).alias("share"), (-changed).alias("kept"))).alias("best"))
             .select("doc_id", "item_id", "best.share", (-F.col("best.kept")).alias("n_changed")))

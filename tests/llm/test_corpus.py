@@ -80,6 +80,17 @@ def test_numbers_of_a_changed_question_may_coincide(spark):
     assert sorted((row["doc_id"], row["n_changed"]) for row in rows) == [(0, 4), (1, 4), (2, 4)]
 
 
+def test_short_runs_and_short_items_are_found_anywhere(spark, prose):
+    words = prose(5, 16).split()
+    copied = " ".join([*words[:6], "xu", *words[7:10], "xu", "xu", *words[12:]])
+    texts = [f"{prose(k + 40, 50 + k)} {copied} {prose(k + 50, 50)}" for k in range(3)]
+    texts += ["ka Is 7 a prime lo", "ka. Is 9 a prime lo", "ka in Paris lo", "ka in Rome lo"]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "Is 7 a prime"), (3, "in Paris"), (4, " ")], "item_id long, text string")
+    rows = find_benchmark_items(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), items).collect()
+    assert {(row["doc_id"], row["item_id"]): row["n_changed"] for row in rows} == {
+        (0, 1): 0, (1, 1): 0, (2, 1): 0, (3, 2): 0, (4, 2): 1, (5, 3): 0}
+
+
 def test_permutation_is_a_bijection(spark):
     moved = spark.range(1000).select(permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "x").alias("y"))
     assert moved.distinct().count() == 1000 and moved.where("length(y) <> 3").count() == 0
