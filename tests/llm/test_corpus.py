@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,24 @@ def test_pseudonyms_keep_formats_and_link_values(spark, odd_docs):
     assert pseudonymize(odd_docs, "key").select("text").exceptAll(odd_docs.select("text")).count() == 0
 
 
+def test_pseudonyms_of_national_layouts(spark):
+    # invented personal data, and account numbers from public examples of the format
+    private = {"03/14/1985": r"\d\d/\d\d/\d{4}", "14.03.1985": r"\d\d\.\d\d\.\d{4}", "3/14/1985": r"\d+/\d+/\d{4}",
+               "25/12/1985": r"\d\d/\d\d/\d{4}", "March 14, 1985": r"[A-Z][a-z]+ \d+, \d{4}", "14 Mar 1985": r"\d+ [A-Z][a-z]{2} \d{4}",
+               "415-555-0132": r"\d{3}-\d{3}-\d{4}", "415.555.0132": r"\d{3}\.\d{3}\.\d{4}", "020 7946 0958": r"0\d\d \d{4} \d{4}",
+               "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "GB29NWBK60161331926819": r"GB\d\dNWBK\d{14}",
+               "DE12 4111 1111 1111 1111": r"DE12( \d{4}){4}"}
+    same = ["31/31/1985", "DE88 3704 0044 0532 0130 00", "1.2.3", "10/20", "In May 2020 came 300 400"]
+    docs = spark.createDataFrame(enumerate([f"on {x}, then" for x in [*private, *same]]), "doc_id long, text string")
+    new = [row["text"][3:-6] for row in pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    for (old, layout), changed in zip(private.items(), new):
+        assert changed != old and re.fullmatch(layout, changed), (old, changed)
+    assert new[len(private):] == same
+    for account in new[9:11]:
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_pipeline_stages_pass_on_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
