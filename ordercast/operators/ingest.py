@@ -87,9 +87,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the months present in ``df`` (dynamic partition overwrite)."""
+    """Replace exactly the months present in ``df`` (dynamic partition overwrite).
+
+    Adaptive execution splits a large month over several tasks.
+    """
     (df.withColumn(PARTITION, partition_of("ds")).select(*ROLLUP_COLUMNS, PARTITION)
-     .repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
 
 

@@ -105,3 +105,15 @@ def test_one_label_and_filled_gaps(spark, path):
     labelled = label_constant(I.read_rollup(spark, path), "P").groupBy("tp_code", "ds").agg(F.sum("orders").alias("orders"))
     dense = gap_fill(to_series(labelled, ["tp_code"], "ds", "orders"))
     assert [(r.ds.hour, r.y) for r in dense.orderBy("ds").collect()] == [(9, 1.0), (10, 6.0), (11, 0.0), (12, 1.0)]
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch):
+    hours = spark.range(200_000).selectExpr("cast(id as string) sender", "timestamp_ntz'2024-01-05 00:00:00' ds", "id orders")
+    path, size = f"{scratch}/large_month", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        I.write_partitions(hours, path)
+    finally:
+        spark.conf.unset(size)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 200_000 and len(stored.inputFiles()) > 1
