@@ -7,12 +7,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercast.llm import (decontamination, divergence, language, mixing, nbsvm, neardup, pseudonyms, token_files,
-                           unigram, urls)
+from ordercast.llm import (decontamination, divergence, language, manifest, mixing, nbsvm, neardup, pseudonyms, token_files,
+                           toxicity, unigram, urls, whitening)
 from ordercast.llm.tables import read_table
 from ordercast.session import new_work_path
 
@@ -90,3 +91,28 @@ def stored_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as file:
         token_files.write_token_files(docs, path, file.read(), END_ID)
     return token_files.read_token_checksums(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the eight leading principal components, scaled to variance 1."""
+    return (whitening.whiten(read_table(spark, data_dir, "embeddings"))
+            .withColumn("deviation", F.col("deviation").cast("long")))
+
+
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned toxicity score for each document."""
+    return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove each document against the dataset's root, with letters changed in a third of them to show that it is noticed."""
+    docs = read_table(spark, data_dir, "documents")
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", manifest.row_digest(*others, "text").alias("leaf"),
+                         F.when(tampered, manifest.row_digest(*others, lowered)).alias("seen"))
+    proofs = manifest.merkle_proofs(leaves)
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.siblings_digest("path").alias("proof_sha256"),
+                          manifest.folded(F.coalesce("seen", "leaf"), "path").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
