@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordercast.llm import (decontamination, divergence, language, manifest, mixing, nbsvm, neardup, pseudonyms, token_files,
                            toxicity, unigram, urls, whitening)
 from ordercast.llm.tables import read_table
+from ordercast.llm.tokens import MEMORY
 from ordercast.session import new_work_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -85,11 +86,12 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tokens(spark, read_table(spark, data_dir, "documents"))
 
 
-def stored_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def stored_tokens(spark: SparkSession, docs: DataFrame, memory: int = MEMORY) -> DataFrame:
+    """As ``token_file_checksums`` for any documents, with ``memory`` words remembered by each Python worker."""
     path = new_work_path(spark, "token_files")
     # read by the driver and sent along, so executors need no copy of the file
     with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as file:
-        token_files.write_token_files(docs, path, file.read(), END_ID)
+        token_files.write_token_files(docs, path, file.read(), END_ID, memory=memory)
     return token_files.read_token_checksums(spark, path)
 
 

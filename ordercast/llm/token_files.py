@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.llm.huffman import CHECKPOINT, Code, build_code, canonical_code, decode, decode_tables, encode
-from ordercast.llm.tokens import encode_column, forget_words, word_tokenizer
+from ordercast.llm.tokens import MEMORY, encode_column, forget_words, word_tokenizer
 from ordercast.session import materialize
 
 DOCS_PER_PART = 10_000
@@ -27,9 +27,9 @@ def _parts(ids: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
 
 
-def _tokenize(shared, bounds: np.ndarray, end_id: int):
+def _tokenize(shared, bounds: np.ndarray, end_id: int, memory: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value, memory)
         width, total = tokenizer.dtype.itemsize, np.zeros(end_id + 1, np.int64)
         for batch in batches:
             part = _parts(batch["doc_id"], bounds)
@@ -122,11 +122,12 @@ def _pack_blocks(starts: dict[int, int]):
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
-                      docs_per_part: int = DOCS_PER_PART) -> None:
+                      docs_per_part: int = DOCS_PER_PART, memory: int = MEMORY) -> None:
     """Write the token ids of all texts to a new folder ``path``, in ascending order of ``doc_id``.
 
     ``definition`` is the tokenizer's JSON text; ``end_id`` closes each document, and a null text
     is an empty one.  Null ids come first; rows that repeat an id stand next to each other.
+    ``memory`` is the number of words whose ids a Python worker remembers, at about 200 bytes each.
 
     ``path/code`` holds the length of each id's code word.  ``path/blocks`` holds one row per
     block of whole documents: the position of its first id in the corpus, the documents' ids,
@@ -141,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     parts = docs.count() // docs_per_part + 1
     quantiles = docs.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.25 / parts) if parts > 1 else []
     bounds = np.unique(np.array(quantiles, np.int64))
-    tokens = materialize(docs.mapInArrow(_tokenize(spark.sparkContext.broadcast(definition), bounds, end_id),
+    tokens = materialize(docs.mapInArrow(_tokenize(spark.sparkContext.broadcast(definition), bounds, end_id, memory),
                                          "part int, doc_id long, width int, n_tokens long, ids binary"),
                          "token_files", compression="zstd")
     counts = (tokens.where(F.col("part") == COUNTS).select("ids").mapInArrow(_unpack_counts, "id long, n long")

@@ -39,11 +39,11 @@ class WordTokenizer:
     and parts words from stops, which is checked.  White space beyond ASCII is left to the tokenizer.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory: int = MEMORY):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.known: dict[bytes, bytes] = {}
+        self.memory, self.known = memory, {}
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ignores_case = self._ids("AB Zq") == self._ids("ab zq")
         for probe in PROBES:
@@ -67,7 +67,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
         """Ids of each text, closed by ``end_id``, as the bytes of an array of ``dtype``."""
-        if len(self.known) > MEMORY:
+        if len(self.known) > self.memory:
             self.known = {}
         split = [text.split() for text in texts]
         new = list(set().union(*split).difference(self.known))
@@ -86,9 +86,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, memory: int = MEMORY) -> WordTokenizer:
     """The tokenizer with the words that this Python worker has met in earlier tasks."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, memory)
 
 
 def forget_words() -> None:

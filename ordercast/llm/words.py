@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 U64 = np.uint64
@@ -36,18 +37,19 @@ class Words(NamedTuple):
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if not len(texts):
-        return
-    _, ends, data = texts.buffers()
-    offsets = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    first = done = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        last = min(last, len(texts))
-        yield Chunk(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-        first = last
+        last = max(first + 1, int(np.searchsorted(ends, done + limit, "right")))
+        # only the chunk is copied to replace its nulls
+        own = texts.slice(first, last - first)
+        own = own.fill_null("") if own.null_count else own
+        _, bounds, data = own.buffers()
+        offsets = np.frombuffer(bounds, width)[own.offset:own.offset + len(own) + 1].astype(np.int64)
+        data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        yield Chunk(first, data[offsets[0]:offsets[-1]], offsets - offsets[0])
+        first, done = last, int(ends[last - 1])
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> Words:

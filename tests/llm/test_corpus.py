@@ -151,3 +151,16 @@ def test_pipeline_stages_take_odd_rows(spark, data_root, name, request):
     docs = request.getfixturevalue(name)
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs, os.path.join(data_root, "sf0.001")).count()
+
+
+def test_pipeline_judges_rows_without_an_id_of_their_own(spark, data_root, prose):
+    folder = os.path.join(data_root, "sf0.001")
+    texts = [(1, prose(1, 90)), (1, prose(1, 90)), (1, prose(2, 90)), (None, prose(3, 90)), (None, prose(3, 90)), (None, "too short"),
+             (2, prose(4, 90)), (None, prose(4, 90) + " ka"), (3, "short too")]
+    docs = spark.createDataFrame([(*row, None, "s", "x") for row in texts],
+                                 "doc_id long, text string, lang string, source string, row_id string")
+    rules, copies = (stage for _, stage in corpus_pipeline.STAGES[:2])
+    good = rules(spark, docs, folder)
+    assert sorted(good.toPandas()["text"]) == sorted(text for _, text in texts if len(text) > 20)
+    left = [(row["doc_id"], row["text"]) for row in copies(spark, good, folder).collect()]
+    assert sorted(left, key=str) == sorted([texts[0], texts[2], texts[3], texts[6]], key=str)
