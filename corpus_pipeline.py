@@ -1,4 +1,7 @@
-"""The corpus pipeline: from raw documents to token files, one stored table per stage."""
+"""The corpus pipeline: from raw documents to token files, one stored table per stage.
+
+Documents without an id, or with one that several rows share, are judged row by row like all others.
+"""
 
 from __future__ import annotations
 
@@ -6,43 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.llm import decontamination, divergence, jobs, mixing, neardup
-from ordercast.llm.tables import broadcast_if_small, read_table
+from ordercast.llm.tables import broadcast_if_small, numbered_rows, read_table
 from ordercast.session import materialize, new_work_path
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` without the ids that ``unwanted`` lists; rows with a null id stay."""
-    unwanted = materialize(unwanted.select("doc_id").distinct(), "corpus_pipeline")
-    return docs.join(broadcast_if_small(unwanted), "doc_id", "left_anti").select(docs.columns)
+#: Words that a Python worker remembers in token files; earlier stages have left executors less room than that job has alone.
+WORD_MEMORY = 200_000
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """What the operators read of numbered rows."""
+    return rows.select(F.col("row_id").alias("doc_id"), "row.text", "row.lang", "row.source")
+
+
+def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents of numbered rows, but for those that ``unwanted`` lists."""
+    unwanted = materialize(unwanted.select(F.col("doc_id").alias("row_id")).distinct(), "corpus_pipeline")
+    return rows.join(broadcast_if_small(unwanted), "row_id", "left_anti").select("row.*")
 
 
 def passing_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _without(docs, divergence.quality_rules(docs).where("not kept"))
+    rows = numbered_rows(docs)
+    return _without(rows, divergence.quality_rules(_texts(rows)).where("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, neardup.near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near copies, repeated rows included."""
+    rows = numbered_rows(docs)
+    return _without(rows, neardup.near_duplicates(_texts(rows)).where("not kept"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    return _without(docs, decontamination.find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")))
+    rows = numbered_rows(docs)
+    return _without(rows, decontamination.find_benchmark_items(_texts(rows), read_table(spark, data_dir, "benchmark")))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares."""
-    mix = mixing.mix_sources(docs, F.array("source"), jobs.SOURCE_WEIGHTS)
-    copies = materialize(mix.documents.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("n_copies"))
-                         .where("n_copies > 0"), "corpus_pipeline")
-    taken = docs.join(broadcast_if_small(copies), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return (taken.withColumn("copy_number", F.explode(F.sequence(F.lit(1), F.col("n_copies")))).select(docs.columns))
+    rows = numbered_rows(docs)
+    mix = mixing.mix_sources(_texts(rows), F.array("source"), jobs.SOURCE_WEIGHTS)
+    copies = materialize(mix.documents.where("copies > 0").select(F.col("doc_id").alias("row_id"), "copies"), "corpus_pipeline")
+    return (rows.join(broadcast_if_small(copies), "row_id")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the token files and return each document's place and checksum in them."""
-    return jobs.stored_tokens(spark, docs)
+    return jobs.stored_tokens(spark, docs, WORD_MEMORY)
 
 
 STAGES = [
