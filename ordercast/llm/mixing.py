@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercast.session import materialize
@@ -18,6 +19,8 @@ MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_DOCS = 1000
 MAX_BUCKETS = 1024
+PLAN = pa.schema({"pattern": pa.string(), "whole": pa.int32(), "left": pa.int64(), "n_coarse": pa.int32(), "n_fine": pa.int32()})
+SOURCES = pa.schema({"source": pa.string(), "size": pa.int64(), "target": pa.float64(), "routed": pa.int64()})
 
 
 class Mix(NamedTuple):
@@ -137,6 +140,11 @@ def _cut(sums: DataFrame, by: list[str], bucket: str) -> DataFrame:
             .withColumn("left", F.expr("left - (reached - size)")).drop("reached", "size"))
 
 
+def _table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """A small table by way of Arrow, which starts no Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+
+
 def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], seed: int = 0,
                 max_repeats: int = MAX_REPEATS) -> Mix:
     """Choose how often to take each document so that every source gets its share of all words.
@@ -175,7 +183,7 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], seed
         whole, left = divmod(sum(own.values()), row["size"]) if row["size"] else (0, 0)
         coarse = min(MAX_BUCKETS, row["docs"] // BUCKET_DOCS + 1)
         plan.append((row["pattern"], whole, left, coarse, min(MAX_BUCKETS, row["docs"] // BUCKET_DOCS // coarse + 1)))
-    plan = spark.createDataFrame(plan, "pattern string, whole int, left long, n_coarse int, n_fine int")
+    plan = _table(spark, plan, PLAN)
     ordinal = F.xxhash64(F.lit(seed), "doc_id")
     placed = (sized.withColumn("ordinal", ordinal).join(plan, sized["pattern"].eqNullSafe(plan["pattern"]))
               .drop(plan["pattern"])
@@ -195,5 +203,4 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], seed
                  .select("doc_id", "size", F.expr("if(size > 0, whole + extra, 0)").alias("copies"),
                          F.expr("size * (whole + extra)").alias("taken"), "pattern"))
     routed = [sum(own.get(k, 0) for own in flow) for k in range(len(names))]
-    return Mix(documents, spark.createDataFrame(
-        list(zip(names, sizes, targets, routed, strict=True)), "source string, size long, target double, routed long"))
+    return Mix(documents, _table(spark, list(zip(names, sizes, targets, routed, strict=True)), SOURCES))
