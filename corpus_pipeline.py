@@ -13,10 +13,21 @@ from ordercast.llm.tables import broadcast_if_small, numbered_rows, read_table
 from ordercast.session import materialize, new_work_path
 
 
+#: Documents that Python workers are sent at once.  Ten thousand, Spark's default, can be gigabytes if they are long.
+BATCH_ROWS = 1000
 #: Words that a Python worker remembers in token files; earlier stages have left executors less room than that job has alone.
 WORD_MEMORY = 200_000
 
 
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    _small_batches(docs.sparkSession)
+    return numbered_rows(docs)
+
+
 def _texts(rows: DataFrame) -> DataFrame:
     """What the operators read of numbered rows."""
     return rows.select(F.col("row_id").alias("doc_id"), "row.text", "row.lang", "row.source")
@@ -30,25 +41,25 @@ def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def passing_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    rows = numbered_rows(docs)
+    rows = _numbered(docs)
     return _without(rows, divergence.quality_rules(_texts(rows)).where("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, repeated rows included."""
-    rows = numbered_rows(docs)
+    rows = _numbered(docs)
     return _without(rows, neardup.near_duplicates(_texts(rows)).where("not kept"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    rows = numbered_rows(docs)
+    rows = _numbered(docs)
     return _without(rows, decontamination.find_benchmark_items(_texts(rows), read_table(spark, data_dir, "benchmark")))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares."""
-    rows = numbered_rows(docs)
+    rows = _numbered(docs)
     mix = mixing.mix_sources(_texts(rows), F.array("source"), jobs.SOURCE_WEIGHTS)
     copies = materialize(mix.documents.where("copies > 0").select(F.col("doc_id").alias("row_id"), "copies"), "corpus_pipeline")
     return (rows.join(broadcast_if_small(copies), "row_id")
@@ -57,6 +68,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the token files and return each document's place and checksum in them."""
+    _small_batches(spark)
     return jobs.stored_tokens(spark, docs, WORD_MEMORY)
 
 
