@@ -65,15 +65,17 @@ def partition_of(ds) -> "F.Column":
     return month_start(ds)
 
 
-def read_rollup(spark: SparkSession, path: str, since=None) -> DataFrame:
+def read_rollup(spark: SparkSession, path: str, since=None, months=None) -> DataFrame:
     """The stored rollup (``sender, ds, orders``) of a month-partitioned folder.
 
-    With ``since`` only the months from that time's on are read.
+    With ``since`` only the months from that time's on are read, with ``months`` only those (first days).
     """
     schema = T.StructType(TXN_STATS_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
     stored = spark.read.schema(schema).parquet(path)
     if since is not None:
         stored = stored.where(F.col(PARTITION) >= F.lit(since.date().replace(day=1)))
+    if months is not None:
+        stored = stored.where(F.col(PARTITION).isin(months))
     # a row without a count stands for a month that has become empty
     return stored.where(F.col("orders").isNotNull()).select(*ROLLUP_COLUMNS)
 

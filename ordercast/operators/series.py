@@ -178,3 +178,32 @@ def latest_n_per_series(df: DataFrame, n: int = 24, keys: Sequence[str] = ("tp_c
     """The ``n`` newest rows of each series (planned as a per-key group limit)."""
     w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def unusual_days(series: DataFrame, keys: Sequence[str] = ("tp_code",), ts: str = "ds", value: str = "y",
+                 weeks: int = 8, tolerance: int = 3) -> DataFrame:
+    """Days far from what the same weekday had in the ``weeks`` weeks before.
+
+    ``value`` holds whole numbers, such as counts.  Every series runs from its first day to the
+    latest day of any, with 0 where it has no rows, so one that falls silent stays in view.
+    ``expected`` and ``spread`` are the mean and population standard deviation of the earlier
+    days; ``is_unusual`` means that the day is off by more than ``tolerance`` times the spread,
+    or times 1 if that is larger.  Days with fewer weeks before them are left out.
+    """
+    keys = list(keys)
+    daily = series.groupBy(*keys, F.to_date(ts).alias("day")).agg(F.sum(value).cast("long").alias("_y"))
+    last = series.select(F.max(F.to_date(ts))).scalar()
+    grid = (series.groupBy(*keys).agg(F.min(F.to_date(ts)).alias("_first"))
+            .select(*keys, F.explode(F.sequence("_first", last)).alias("day")))
+    filled = grid.join(daily, [*keys, "day"], "left").select(*keys, "day", F.coalesce("_y", F.lit(0)).alias("_y"))
+    order = Window.partitionBy(*keys).orderBy("day")
+    earlier = F.array(*[F.lag("_y", 7 * k).over(order) for k in range(1, weeks + 1)])
+    # whole numbers throughout, so a day exactly at the limit is not taken for one beyond it
+    total = F.aggregate("_earlier", F.lit(0).cast("long"), lambda a, x: a + x)
+    squares = F.aggregate("_earlier", F.lit(0).cast("long"), lambda a, x: a + x * x)
+    spread = F.lit(weeks) * squares - total * total
+    off = F.lit(weeks) * F.col("_y") - total
+    return (filled.withColumn("_earlier", earlier).where(F.element_at("_earlier", -1).isNotNull())
+            .select(*keys, "day", F.col("_y").cast("double").alias(value), (total / weeks).alias("expected"),
+                    (F.sqrt(spread) / weeks).alias("spread"),
+                    (off * off > tolerance ** 2 * F.greatest(spread, F.lit(weeks ** 2))).alias("is_unusual")))

@@ -18,6 +18,7 @@ from ..forecast.calendar import calendar_forecast as _calendar
 from ..forecast.fitting import fit_models, forecast
 from ..forecast.global_model import global_forecast as _global
 from ..forecast.model import ModelConfig
+from ..forecast.tuning import tune_settings
 from ..functions import metrics as M
 from ..operators import series as S
 from ..operators import transactions as TX
@@ -70,6 +71,11 @@ def forecast_pair_doc_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_forecast(materialize(counts, "pair_doc_series"), keys, job="pair_doc_forecast")[1]
 
 
+def tune_forecast_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of nine trend and seasonality settings per partner, and which one is best."""
+    return materialize(tune_settings(Tables(spark, data_dir).partner_series()), "forecast_settings")
+
+
 CAPPED = ModelConfig(growth="logistic", cap_headroom=1000.0, floor=0.0)
 
 

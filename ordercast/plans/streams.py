@@ -19,8 +19,7 @@ def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into an hourly rollup table (upserted per batch) and return the table."""
     configure(spark)
     base = new_work_path(spark, "stream_hourly_stats")
-    q = J.stream_hourly_counts(_txn_stream(spark, data_dir), f"{base}/rollup",
-                               f"{base}/checkpoint", f"{base}/stage")
+    q = J.stream_hourly_counts(_txn_stream(spark, data_dir), f"{base}/rollup", f"{base}/checkpoint")
     q.awaitTermination()
     return read_rollup(spark, f"{base}/rollup")
 

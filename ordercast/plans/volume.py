@@ -10,6 +10,7 @@ from ..functions.fourier import fourier_array
 from ..functions.timecols import LONG_LABEL_PATTERN, SHORT_LABEL_PATTERN
 from ..operators import series as S
 from ..operators import transactions as TX
+from ..operators.patterns import pattern_groups
 from .context import Tables
 
 
@@ -68,6 +69,16 @@ def monthly_volume_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.resample(Tables(spark, data_dir).partner_series(), "month")
 
 
+def unusual_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a partner's volume is far from that weekday's recent level, sudden silence included."""
+    return S.unusual_days(Tables(spark, data_dir).stored_partner_series())
+
+
+def partner_pattern_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners in four groups that order in similar weekly, monthly and daily patterns."""
+    return pattern_groups(Tables(spark, data_dir).partner_series())
+
+
 def calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner volume by weekday, month and hour of day."""
     return S.calendar_profile(Tables(spark, data_dir).partner_series())

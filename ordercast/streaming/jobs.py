@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trimmed
 from ..functions.timecols import hour_start
-from ..operators.ingest import partition_of, path_exists, read_rollup, write_partitions
+from ..operators.ingest import finish_interrupted, partition_of, path_exists, read_rollup, replace_months
 from ..sources.tables import EDI_TXN_SCHEMA, TXN_COLUMNS
 
 
@@ -29,43 +29,42 @@ def read_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return r.parquet(folder)
 
 
-def upsert_hours(batch: DataFrame, batch_id: int, table_path: str, stage_root: str) -> None:
+def upsert_hours(batch: DataFrame, table_path: str) -> None:
     """Replace the changed hours in the month-partitioned rollup at ``table_path``.
 
-    The batch carries absolute counts from the streaming state, so replaying
-    a batch after a failure writes the same values again.  The merged days
-    are staged first, so the table is never read while it is overwritten.
+    Only the months that the batch changes are read and replaced.  The batch carries absolute
+    counts from the streaming state, so replaying it writes the same values again.  A batch that
+    stopped between two months is finished first: what it had staged is recorded beside the table.
     """
     spark = batch.sparkSession
-    changed = batch.select("sender", "ds", "orders")
-    if path_exists(spark, table_path):
-        parts = changed.select(partition_of("ds").alias("_part")).distinct()
-        current = read_rollup(spark, table_path)
-        kept = (current.join(parts, partition_of(current["ds"]) == parts["_part"], "left_semi")
-                .join(changed.select("sender", "ds"), ["sender", "ds"], "left_anti"))
-        merged = kept.unionByName(changed)
-    else:
+    finish_interrupted(spark, table_path)
+    changed = batch.select("sender", "ds", "orders").persist()
+    months = [row["month"] for row in changed.select(partition_of("ds").alias("month")).distinct().collect()]
+    if months:
         merged = changed
-    stage = f"{stage_root}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(stage)
-    write_partitions(spark.read.parquet(stage), table_path)
+        if path_exists(spark, table_path):
+            current = read_rollup(spark, table_path, months=months)
+            merged = current.join(changed.select("sender", "ds"), ["sender", "ds"], "left_anti").unionByName(changed)
+        replace_months(merged, table_path)
+    changed.unpersist()
 
 
-def stream_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str, stage_root: str,
+def stream_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str,
                          doc_code: str = "940", available_now: bool = True):
     """Keep distinct-document counts per trimmed sender and hour current in a table.
 
     Each document counts once however often it is re-delivered or updated
     (streaming de-duplication on sender, hour and ``txn_id``), and late rows count however late
     (no watermark: the hour's state stays open).  Changed hours are upserted
-    into ``table_path`` by ``foreachBatch``.  Returns the started query.
+    into ``table_path`` by ``foreachBatch``; a restart after a stop at any point neither loses nor
+    doubles an hour.  Returns the started query.
     """
     docs = (stream.where((trimmed("doc_code") == F.lit(doc_code)) & F.col("source_insert_date").isNotNull())
             .select(trimmed("sender").alias("sender"), hour_start("source_insert_date").alias("ds"), "txn_id")
             .dropDuplicates(["sender", "ds", "txn_id"]))
     counts = docs.groupBy("sender", "ds").agg(F.count(F.lit(1)).alias("orders"))
     w = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: upsert_hours(df, bid, table_path, stage_root))
+         .foreachBatch(lambda df, _: upsert_hours(df, table_path))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()

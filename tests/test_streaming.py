@@ -7,7 +7,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from ordercast.operators import ingest
 from ordercast.operators.ingest import read_rollup
 from ordercast.operators.transactions import hourly_counts
 from ordercast.sources.tables import TXN_COLUMNS, read_table
@@ -42,16 +44,39 @@ def test_hourly_stream_equals_batch_across_a_restart(spark, parts, data_root):
     folder, paths, _ = parts
     inbox = _staged(paths, 1)
     base = tempfile.mkdtemp(prefix="ordercast-stream-out-")
-    table, ckpt, stage = f"{base}/rollup", f"{base}/ckpt", f"{base}/stage"
-    J.stream_hourly_counts(J.read_stream(spark, inbox, max_files_per_trigger=1), table, ckpt, stage).awaitTermination()
+    table, ckpt = f"{base}/rollup", f"{base}/ckpt"
+    J.stream_hourly_counts(J.read_stream(spark, inbox, max_files_per_trigger=1), table, ckpt).awaitTermination()
     for p in paths[1:]:                      # more files arrive; the stream restarts from its checkpoint
         os.link(p, os.path.join(inbox, os.path.basename(p)))
-    J.stream_hourly_counts(J.read_stream(spark, inbox, max_files_per_trigger=1), table, ckpt, stage).awaitTermination()
-    J.stream_hourly_counts(J.read_stream(spark, inbox), table, ckpt, stage).awaitTermination()   # nothing new
+    J.stream_hourly_counts(J.read_stream(spark, inbox, max_files_per_trigger=1), table, ckpt).awaitTermination()
+    J.stream_hourly_counts(J.read_stream(spark, inbox), table, ckpt).awaitTermination()   # nothing new
     expected = hourly_counts(read_table(spark, os.path.join(data_root, "odd"), "edi_txn"))
     assert_same_rows(rows_of_spark(read_rollup(spark, table)), rows_of_spark(expected))
 
 
+def test_hourly_stream_finishes_a_batch_that_stopped_within_a_month(spark, parts, data_root, monkeypatch):
+    _, paths, _ = parts
+    inbox, base, write = _staged(paths, 1), tempfile.mkdtemp(prefix="ordercast-stream-out-"), ingest.write_partitions
+
+    def run():
+        J.stream_hourly_counts(J.read_stream(spark, inbox), f"{base}/rollup", f"{base}/ckpt").awaitTermination()
+
+    def lose_hours(df, path):
+        write(df.where("hour(ds) = 0"), path)
+        raise OSError("stopped")
+
+    run()
+    os.link(paths[1], os.path.join(inbox, os.path.basename(paths[1])))
+    monkeypatch.setattr(ingest, "write_partitions", lose_hours)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(ingest, "write_partitions", write)
+    expected = hourly_counts(spark.read.parquet(*paths[:2]))
+    assert read_rollup(spark, f"{base}/rollup").count() < expected.count()
+    run()
+    assert_same_rows(rows_of_spark(read_rollup(spark, f"{base}/rollup")), rows_of_spark(expected))
+
+
 def test_mirror_stream_copies_every_row_once(spark, parts):
     folder, paths, table = parts
     inbox = _staged(paths, 2)
