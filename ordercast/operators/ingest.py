@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trimmed
 from ..functions.timecols import month_start
-from ..session import new_work_path
+from ..session import materialize, new_work_path
 from pyspark.sql import types as T
 
 from ..sources.tables import ROW_ORDER, TXN_COLUMNS, TXN_STATS_SCHEMA
@@ -171,42 +171,49 @@ def sync_hourly_rollup(spark: SparkSession, source: DataFrame, path: str,
     return read_rollup(spark, path)
 
 
-def _row_hash(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.withColumn("_h", F.xxhash64(*cols))
+# Stored with each mirrored row: 128 bits that stand for all its columns.  Parquet reads them without the rest.
+DIGEST = ["row_a", "row_b"]
+
+
+def with_digest(df: DataFrame, cols: Sequence[str] = TXN_COLUMNS) -> DataFrame:
+    """Add two 64-bit hashes over ``cols``; rows differ in them if they differ in any value."""
+    # hashing skips nulls, so which columns are null is hashed as well
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    return df.withColumns({name: F.xxhash64(F.lit(seed), nulls, *cols) for seed, name in enumerate(DIGEST)})
+
+
+def create_mirror(rows: DataFrame, path: str, cols: Sequence[str] = TXN_COLUMNS) -> None:
+    """Store an existing copy of the log (``cols`` and ``copied_at``) as a mirror, equal rows once."""
+    with_digest(rows.select(*cols, "copied_at"), cols).dropDuplicates(DIGEST).write.parquet(path)
 
 
 def new_rows(source: DataFrame, target: DataFrame, cols: Sequence[str] = TXN_COLUMNS) -> DataFrame:
-    """Distinct rows of ``source`` with no equal row in ``target`` (NULL equals NULL).
+    """Distinct rows of ``source`` with no equal row in ``target`` (NULL equals NULL), and their digests.
 
-    Joined on a 64-bit hash of the whole row plus null-safe equality of every
-    column, so the shuffle key is one long and the result is exact.
+    Only the digests of both sides are shuffled and compared, those that a mirror has stored as they
+    are; then just the missing rows are taken from the source.
     """
-    src = _row_hash(source.select(*cols).distinct(), cols)
-    tgt = _row_hash(target.select(*cols), cols).select("_h", *[F.col(c).alias(f"_t_{c}") for c in cols])
-    cond = [src["_h"] == tgt["_h"]] + [src[c].eqNullSafe(tgt[f"_t_{c}"]) for c in cols]
-    return src.join(tgt, cond, "left_anti").drop("_h")
+    source = with_digest(source.select(*cols), cols)
+    held = target if set(DIGEST) <= set(target.columns) else with_digest(target, cols)
+    missing = source.select(*DIGEST).distinct().join(held.select(*DIGEST), DIGEST, "left_anti")
+    return source.join(materialize(missing, "missing_rows"), DIGEST, "left_semi").dropDuplicates(DIGEST)
 
 
 def sync_raw_mirror(spark: SparkSession, source: DataFrame, path: str,
                     cols: Sequence[str] = TXN_COLUMNS) -> DataFrame:
-    """Append to the mirror at ``path`` every source row it does not hold yet.
+    """Append to the mirror at ``path`` every source row it does not hold yet, equal rows once.
 
-    New rows are stamped with ``copied_at``.  Existing mirror rows are never
-    rewritten; a rerun or a restart after a failed run finds nothing new to copy.
-    Returns the rows appended in this run.
+    Late rows are found however old they are.  New rows are stamped with ``copied_at``.  Existing
+    mirror rows are never rewritten; a rerun, or a restart after a failed run, copies only what is
+    still missing, and writes nothing if that is nothing.  Returns the rows appended in this run.
     """
     exists = path_exists(spark, path)
-    if exists:
-        target = spark.read.parquet(path)
-        fresh = new_rows(source, target, cols)
-    else:
-        fresh = source.select(*cols).distinct()
-    stamped = fresh.withColumn("copied_at", F.localtimestamp())
-    stage = new_work_path(spark, "mirror_stage")
-    stamped.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    staged.write.mode("append").parquet(path)
-    return staged
+    fresh = (new_rows(source, spark.read.parquet(path), cols) if exists
+             else with_digest(source.select(*cols), cols).dropDuplicates(DIGEST))
+    staged = materialize(fresh.withColumn("copied_at", F.localtimestamp()), "mirror_stage")
+    if not exists or not staged.isEmpty():
+        staged.write.mode("append").parquet(path)
+    return staged.drop(*DIGEST)
 
 
 def missed_by_mark(source: DataFrame, mirror: DataFrame, ts: str = "source_insert_date") -> DataFrame:

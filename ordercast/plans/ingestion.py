@@ -88,18 +88,18 @@ def rollup_partner_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_series(ingest_hourly_stats(spark, data_dir), t.lookup(), "orders", "y")
 
 
-def mirror_raw_txn(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_raw_txn(spark: SparkSession, data_dir: str, mirror: str | None = None) -> DataFrame:
     """Copy into the mirror every source row it lacks, then return the mirror as a set.
 
-    The existing mirror is taken into a table in the shared folder; the sync
-    appends only rows not present (whole-row comparison), stamped with
-    ``copied_at``.
+    ``mirror`` is the folder of a mirror that lasts between runs.  It is made from the stored copy
+    of the log when it does not exist yet; later runs only append.  By default each run makes its own.
     """
     t = Tables(spark, data_dir)
-    path = new_work_path(spark, "mirror")
-    t.mirror().write.parquet(path)
+    path = mirror or new_work_path(spark, "mirror")
+    if not I.path_exists(spark, path):
+        I.create_mirror(t.mirror(), path)
     I.sync_raw_mirror(spark, t.txn(), path)
-    return spark.read.parquet(path).select(*TXN_COLUMNS).distinct()
+    return spark.read.parquet(path).select(*TXN_COLUMNS)
 
 
 def validate_transactions(txn: DataFrame, doc_codes: DataFrame) -> tuple[DataFrame, DataFrame]:

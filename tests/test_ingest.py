@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercast.operators import ingest as I
+from ordercast.plans import ingestion
 from ordercast.sources.tables import EDI_TXN_SCHEMA
 
 BATCH1 = [(1, "A", "940", "09:15:00"), (2, "A", "940", "10:00:00"), (3, "A", "940", "10:20:00"),
@@ -117,3 +118,17 @@ def test_a_large_month_is_written_by_several_tasks(spark, scratch):
         spark.conf.unset(size)
     stored = spark.read.parquet(path)
     assert stored.count() == 200_000 and len(stored.inputFiles()) > 1
+
+
+def test_lasting_mirror_is_only_appended_to(spark, sf0001, scratch):
+    path = os.path.join(scratch, "mirror-" + uuid.uuid4().hex)
+    first = ingestion.mirror_raw_txn(spark, sf0001, path)
+    n, files = first.count(), set(first.inputFiles())
+    again = ingestion.mirror_raw_txn(spark, sf0001, path)
+    assert again.count() == n and set(again.inputFiles()) == files
+    # a late row that differs from a stored one only in which column is null
+    row = again.where("receiver is not null and status is not null").limit(1)
+    late = row.withColumns({"status": F.lit(None).cast("string"), "source_insert_date": F.lit("2001-01-01").cast("timestamp_ntz")})
+    other = late.withColumns({"status": F.col("receiver"), "receiver": F.lit(None).cast("string")})
+    assert I.sync_raw_mirror(spark, late.union(other).union(late), path).count() == 2
+    assert spark.read.parquet(path).count() == n + 2
