@@ -137,22 +137,23 @@ def _judge(references: dict[str, Reference]):
 
                 chars = np.stack([sums((CHAR_CLASS[data] == k) & is_char, offsets) for k in range(CLASSES)], axis=1)
                 slots = _word_slots(data, found)
-                char_distance, word_distance = np.ones(rows), np.ones(rows)
+                char_distance, word_distance, usual = np.ones(rows), np.ones(rows), np.full(rows, not references)
+                word_limit = MAX_WORD_DISTANCE + SHORT_TEXT / np.sqrt(np.maximum(n_words, 1))
                 for reference in references.values():
                     place = np.minimum(np.searchsorted(reference.slots, slots), len(reference.slots) - 1)
                     place = np.where(reference.slots[place] == slots, place, len(reference.slots))
                     width = len(reference.common)
                     common = np.bincount(found.doc * width + place, minlength=rows * width).reshape(rows, width)
-                    char_distance = np.minimum(char_distance, jensen_shannon(_shares(chars), reference.chars))
-                    word_distance = np.minimum(word_distance, jensen_shannon(_shares(common), reference.common))
+                    by_chars = jensen_shannon(_shares(chars), reference.chars)
+                    by_words = jensen_shannon(_shares(common), reference.common)
+                    usual |= (by_chars <= MAX_CHAR_DISTANCE) & (by_words <= word_limit)
+                    char_distance, word_distance = np.minimum(char_distance, by_chars), np.minimum(word_distance, by_words)
                 failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
-                usual = (char_distance <= MAX_CHAR_DISTANCE) & (
-                    word_distance <= MAX_WORD_DISTANCE + SHORT_TEXT / np.sqrt(np.maximum(n_words, 1)))
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(first, rows), "n_words": n_words,
                     "word_chars": sums(is_char & ~IS_SPACE[data], offsets), "n_symbols": sums(IS_SYMBOL[data], offsets),
                     "n_dup_lines": np.bincount(line_doc[again], minlength=rows), "n_repeat_words": n_repeat,
-                    "base_failed": failed, "kept": ~failed & (usual | (not references)),
+                    "base_failed": failed, "kept": ~failed & usual,
                     "char_distance": char_distance, "word_distance": word_distance})
 
     return judge
@@ -168,8 +169,8 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated runs.  A text that
     passes is kept if its shares of character classes are within ``MAX_CHAR_DISTANCE``
-    (Jensen-Shannon) of some language's, and those of its commonest words within a distance that
-    is wider for short texts.  ``lang`` only serves to build the
+    (Jensen-Shannon) of some language's, and those of its commonest words within a distance of the
+    same language's that is wider for short texts.  ``lang`` only serves to build the
     references; a text is held against all of them, so missing or wrong labels do no harm.  A
     null text counts as empty and fails.  Without any labelled text only the counts decide.
     """

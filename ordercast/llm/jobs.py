@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import string
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (urls.Rule("allow", "com", "/"), urls.Rule("block", "example.com", "/en/"),
              urls.Rule("allow", "www.example.com", "/en/"), urls.Rule("block", "net", "/es/"),
              urls.Rule("block", "net", "/fr/"))
-PSEUDONYM_KEY = "corpus"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 END_ID = 2
@@ -67,8 +67,13 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with personal data replaced by stand-ins."""
-    return pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+    """Each document's text with personal data replaced by stand-ins.
+
+    The secret key is taken from the environment variable ``PSEUDONYM_KEY``; set it to get the same
+    stand-ins in every run.  Without it each run draws its own.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+    return pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), key)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

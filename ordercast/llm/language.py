@@ -56,10 +56,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "term": pa.array(list(own), pa.string()), "n": pa.array(list(own.values()), pa.int64())})
 
 
-def fit_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int = MAX_TERMS) -> Model:
+def fit_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
+                       max_terms: int | None = MAX_TERMS) -> Model:
     """Learn from about ``max_rows`` labelled documents outside the held-out quarter.
 
-    The commonest ``max_terms`` words and n-grams of each length are kept per language; n-grams
+    The commonest ``max_terms`` words and n-grams of each length are kept per language, all with None; n-grams
     have keys that start with a space, so none is taken for a word.
     """
     known = docs.where(F.col("lang").isNotNull() & ~held_out())
@@ -67,9 +68,10 @@ def fit_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_t
               .mapInArrow(_count_terms, "lang string, length int, term string, n long")
               .groupBy("lang", "length", "term").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "term")
-    rows = (counts.withColumn("place", F.row_number().over(order))
-            .withColumn("total", F.sum("n").over(Window.partitionBy("lang", "length")))
-            .where(F.col("place") <= max_terms).drop("place").toArrow().to_pylist())
+    counts = counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "length")))
+    if max_terms is not None:
+        counts = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_terms).drop("place")
+    rows = counts.toArrow().to_pylist()
     languages = sorted({row["lang"] for row in rows})
     column = {lang: k for k, lang in enumerate(languages)}
     totals = np.ones(len(languages))
@@ -136,18 +138,19 @@ def _predictor(shared):
     return predict
 
 
-def detect_languages(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+def detect_languages(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int | None = MAX_TERMS) -> DataFrame:
     """Predict the language of each whole text from those that labelled documents have.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``lang`` only serves for training.  Returns a
     row per document: ``doc_id``, ``held_out`` (true for the quarter of ids kept from training),
     ``lang_pred`` and ``score``, the winner's share from 0 to 1.
 
-    A word that the model knows counts with its log frequency in each language, an unseen one with
+    ``max_terms`` bounds the model's memory: the commonest terms kept of each length and language, or
+    None for all.  A word that the model knows counts with its log frequency in each language, an unseen one with
     the mean of its longest known character n-grams.  Texts that are null or have no letter get
     ``und`` with a score of 0, and so does every text if no document is labelled.  Ties go to the
     first language by code point.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_language_model(docs, max_rows))
+    shared = docs.sparkSession.sparkContext.broadcast(fit_language_model(docs, max_rows, max_terms))
     return (docs.select("doc_id", "text").mapInArrow(_predictor(shared), "doc_id long, lang_pred string, score double")
             .select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score"))

@@ -14,8 +14,8 @@ from ordercast.llm.words import LOWER, U64, chunks, mix, randoms
 
 SLOTS = 1 << 16
 NGRAMS = (3, 4, 5)
-PASSES = 300
-PENALTY = 1e-3
+PASSES = 1000
+PENALTY = 1e-5
 BYTE_CODES = randoms(256, 5)
 
 
@@ -31,23 +31,34 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-#: Words in the names of unwanted sites, and of ordinary ones, for a first labelled table.
-BLOCKED_WORDS = ("adult", "adults-only", "ads", "bets", "betting", "bonus", "casino", "cheap", "click", "escort", "farm-links",
-                 "free-win", "gambling", "jackpot", "lottery", "pharma", "pills", "poker", "popup", "porn", "replica", "sex",
-                 "slots", "spam", "track", "tracker", "viagra", "warez", "win-cash", "xxx", "x-rated")
-ALLOWED_WORDS = ("academy", "archive", "art", "athens", "authors", "blog", "books", "brother", "city", "code", "daily", "docs",
-                 "earth", "engineering", "forum", "garden", "gathering", "health", "history", "journal", "kitchen", "library",
-                 "maps", "mathematics", "method", "motion", "museum", "music", "nation", "nature", "news", "north", "other",
-                 "press", "recipes", "research", "school", "science", "sport", "station", "theatre", "theory", "therapy",
-                 "things", "threads", "travel", "weather", "wiki")
-
-
-def starting_table() -> list[tuple[str, str]]:
-    """``(url, verdict)`` rows made from the word lists, each word alone and next to another."""
+#: Usual categories of public blocklists, and words that name them.
+BLOCKED_WORDS = ("adult", "adware", "bets", "betting", "bingo", "casino", "cracks", "escort", "gambling", "hentai", "jackpot",
+                 "keygen", "lottery", "malware", "nude", "payday", "pharma", "phishing", "pills", "poker", "popup", "porn", "replica",
+                 "roulette", "sex", "slots", "spam", "spyware", "steroids", "tracker", "viagra", "warez", "webcams", "xxx")
+#: Topics of public web directories.
+ALLOWED_WORDS = ("agriculture", "animation", "antiques", "architecture", "arts", "astronomy", "automotive", "baseball", "biology",
+                 "books", "business", "camping", "chemistry", "climbing", "clothing", "computers", "construction", "cooking",
+                 "cycling", "dictionaries", "education", "energy", "environment", "family", "finance", "fitness", "flowers",
+                 "football", "games", "gardening", "genealogy", "hardware", "health", "history", "home", "insurance", "internet",
+                 "law", "libraries", "literature", "magazines", "maps", "marketing", "mathematics", "medicine", "movies", "museums",
+                 "music", "news", "newspapers", "nursing", "nutrition", "outdoors", "pets", "philosophy", "photography", "physics",
+                 "programming", "puzzles", "recreation", "reference", "regional", "religion", "school", "science", "shopping",
+                 "society", "software", "sports", "television", "tennis", "theatre", "toys", "transportation", "travel", "weather")
+#: Words that stand in names of every kind.
+NEUTRAL_WORDS = ("best", "central", "club", "direct", "easy", "first", "global", "info", "my", "now", "online", "page", "shop", "site",
+                 "the", "top", "web", "world", "your", "zone")
+#: Share of unwanted sites that is assumed before anything is known of a name.
+USUAL_SHARE = 0.2
+
+
+def starting_table(blocked: Sequence[str] = BLOCKED_WORDS, allowed: Sequence[str] = ALLOWED_WORDS) -> list[tuple[str, str]]:
+    """``(url, verdict)`` rows made from word lists: each word alone, next to another and next to neutral ones."""
     rows = []
-    for verdict, words in (("block", BLOCKED_WORDS), ("allow", ALLOWED_WORDS)):
+    for verdict, words in (("block", blocked), ("allow", allowed)):
         for k, word in enumerate(words):
             other = words[(k + 7) % len(words)]
+            before, after = NEUTRAL_WORDS[k % len(NEUTRAL_WORDS)], NEUTRAL_WORDS[(k + 9) % len(NEUTRAL_WORDS)]
+            rows += [(f"https://www.{before}-{word}.example.com/", verdict), (f"http://{word}{after}.example.org/en/{k}", verdict)]
             rows += [(f"https://{word}.example.com/en/{100 + k}", verdict),
                      (f"http://www.{word}-{other}.example.net/{k}.html", verdict),
                      (f"https://m.{other}{word}.example.org/de/{k}/", verdict)]
@@ -93,7 +104,9 @@ def url_features(urls: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 def fit_url_model(table: Sequence[tuple[str, str]]) -> np.ndarray:
     """Logistic regression weights per slot, the bias last, from ``(host and path, verdict)`` rows.
 
-    The table is small and held in memory; plain gradient steps reach the optimum.
+    The table is small and held in memory; plain gradient steps reach the optimum.  A table has far
+    more unwanted sites than the web, so the bias is then moved to ``USUAL_SHARE``: a name that
+    tells nothing is allowed.
     """
     aim = np.array([verdict == "block" for _, verdict in table], float)
     weights = np.zeros(SLOTS + 1)
@@ -110,6 +123,8 @@ def fit_url_model(table: Sequence[tuple[str, str]]) -> np.ndarray:
         error = (1 / (1 + np.exp(-margin)) - aim) / len(aim)
         weights[:-1] -= 4 * (np.bincount(slots, (error * scale)[owner], SLOTS) + PENALTY * weights[:-1])
         weights[-1] -= 4 * error.sum()
+    share = np.clip(aim.mean(), USUAL_SHARE, 1 - USUAL_SHARE)
+    weights[-1] += np.log(USUAL_SHARE / (1 - USUAL_SHARE)) - np.log(share / (1 - share))
     return weights
 
 

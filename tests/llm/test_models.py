@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ordercast.llm.language import detect_languages
 from ordercast.llm.nbsvm import quality_scores
-from ordercast.llm.urls import Rule, judge_urls
+from ordercast.llm.urls import ALLOWED_WORDS, BLOCKED_WORDS, Rule, judge_urls, starting_table
 
 
 def test_language_identification_on_held_out_texts(spark, prose):
@@ -55,3 +55,17 @@ def test_urls_follow_the_longest_rule_then_the_model(spark):
     assert (rows[2]["host"], rows[2]["path"]) == ("m.example.com", "/en/1")
     assert (rows[5]["host"], rows[6]["path"], rows[9]["path"], rows[10]["host"]) == ("", "", "", "x")
     assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_url_model_knows_its_words_in_new_names_and_allows_unknown_ones(spark):
+    """A fifth of the words at a time is kept from training."""
+    blocked = {True: [], False: []}
+    for k in range(5):
+        lists = [[word for i, word in enumerate(words) if i % 5 != k] for words in (BLOCKED_WORDS, ALLOWED_WORDS)]
+        unseen = [f"http://{word}.example.com/en/{i}" for i, word in enumerate(ALLOWED_WORDS) if i % 5 == k]
+        known = [f"http://{a}.{b}-site.example.org/fr/7" for a, b in zip(lists[0], lists[0][3:])]
+        pages = spark.createDataFrame(enumerate([*unseen, *known]), "page_id long, url string")
+        for row in judge_urls(pages, [], starting_table(*lists)).collect():
+            blocked[row["page_id"] >= len(unseen)].append(row["verdict"] == "block")
+    assert sum(blocked[False]) <= 0.02 * len(blocked[False])
+    assert sum(blocked[True]) >= 0.9 * len(blocked[True])
