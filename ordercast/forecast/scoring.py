@@ -326,3 +326,26 @@ def significant_changepoints(models: DataFrame, keys: Sequence[str] = ("tp_code"
     return (ex.where(F.abs(F.col("_c.delta")) >= threshold)
             .select(*keys, F.timestamp_add("SECOND", secs, F.col("t_start")).alias("ds"),
                     F.col("_c.delta").alias("delta")))
+
+
+def models_to_refit(series: DataFrame, models: DataFrame, key: str = "tp_code") -> DataFrame:
+    """Which series have a model that no longer predicts what came in since it was trained.
+
+    ``series`` has ``key, ds, y``; ``models`` one row per modelled series.  Over the hours after
+    ``trained_to``, the model's error (``rmse_model``, negative forecasts being 0) is held against
+    that of always predicting the mean of the hours up to then (``rmse_mean``).  ``needs_refit``
+    also holds for series without a model, or with later hours but no earlier ones; without later
+    hours (``n_since`` is 0) there is nothing to judge.
+    """
+    trained = F.timestamp_add("SECOND", F.col("t_span_seconds"), F.col("t_start")).alias("trained_to")
+    rows = series.select(key, "ds", "y").join(models.select(key, trained), key, "left")
+    later = F.col("trained_to").isNull() | (F.col("ds") > F.col("trained_to"))
+    known = rows.groupBy(key).agg(F.first("trained_to").alias("trained_to"), F.count_if(later).alias("n_since"),
+                                  F.avg(F.when(~later, F.col("y"))).alias("_mean"))
+    scored = score(rows.where(F.col("ds") > F.col("trained_to")).select(key, "ds", "y"), models, [key])
+    errors = (scored.join(known.select(key, "_mean"), key).groupBy(key)
+              .agg(F.sqrt(F.avg((F.col("y") - F.greatest("yhat", F.lit(0.0))) ** 2)).alias("rmse_model"),
+                   F.sqrt(F.avg((F.col("y") - F.col("_mean")) ** 2)).alias("rmse_mean")))
+    worse = F.coalesce(F.col("rmse_model") > F.col("rmse_mean") * (1 + 1e-9), F.lit(True))
+    return (known.join(errors, key, "left")
+            .select(key, "trained_to", "n_since", "rmse_model", "rmse_mean", ((F.col("n_since") > 0) & worse).alias("needs_refit")))

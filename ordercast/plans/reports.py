@@ -43,6 +43,11 @@ def significant_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.significant_changepoints(_latest(spark, data_dir))
 
 
+def models_to_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners whose latest saved model predicts the orders since its training worse than a plain mean."""
+    return SC.models_to_refit(Tables(spark, data_dir).stored_partner_series(), _latest(spark, data_dir))
+
+
 def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual hourly counts matched to clipped saved-model forecasts, with absolute error.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +80,19 @@ def test_saturating_trend_stays_below_cap(spark):
         "cap", F.lit(1.0)).withColumn("floor", F.lit(0.0))
     out = SC.score_history_and_horizon(models, periods=500).collect()
     assert all(0.0 <= r.yhat <= 100.0 * 1.2 + 1e-9 for r in out)
+
+
+def test_models_that_fell_behind_are_to_be_refitted(spark):
+    start = datetime(2023, 1, 2)
+    shared = {"t_start": "timestamp_ntz'2023-01-02'", "t_span_seconds": "36000L", "y_scale": "1d", "k": "0d", "sigma_obs": "0.1d",
+              **{name: "cast(array() as array<double>)" for name in ("changepoints", "delta", "beta")},
+              "feature_names": "cast(array() as array<string>)",
+              "seasons": "cast(array() as array<struct<name:string,period_days:double,fourier_order:int>>)"}
+    models = spark.createDataFrame([("good", 4.0), ("behind", -1.0), ("quiet", 1.0), ("late", 1.0)], "tp_code string, m double")
+    # hours up to 10 are training, later ones are new
+    hours = {"good": {1: 1, 5: 3, 11: 4, 12: 4}, "behind": {1: 2, 10: 4, 11: 4, 12: 2}, "quiet": {3: 1}, "late": {20: 1}, "new": {1: 7}}
+    rows = [(code, start + timedelta(hours=h), float(y)) for code, own in hours.items() for h, y in own.items()]
+    found = {r["tp_code"]: (r["n_since"], r["rmse_model"], r["rmse_mean"], r["needs_refit"]) for r in SC.models_to_refit(
+        spark.createDataFrame(rows, "tp_code string, ds timestamp_ntz, y double"), models.withColumns({k: F.expr(v) for k, v in shared.items()})).collect()}
+    assert found == {"good": (2, 0, 2, False), "behind": (2, pytest.approx(10 ** 0.5), 1, True), "quiet": (0, None, None, False),
+                     "late": (1, 0, None, True), "new": (1, None, None, True)}
