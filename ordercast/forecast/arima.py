@@ -8,7 +8,11 @@ scale is kept (recorded in ``spec``):
 * ``ARIMA(p,0,0)(P,1,0)[s]``: the same, without constant, on the seasonal
   difference ``w_t = y_t - y_{t-s}``.
 
-Both are written as an autoregression on ``y`` for forecasting.  Forecasts
+Repeating the last season, ``ARIMA(0,0,0)(0,1,0)[s]``, takes their place where it
+predicts the last ``horizon`` hours better than they do when fitted on the hours before:
+a partner that has fallen silent is then no longer given its old level.
+
+All are written as an autoregression on ``y`` for forecasting.  Forecasts
 are recursive; the interval uses the impulse response (psi weights).  Each
 series (at most one row per hour of its span) is fitted on the executors,
 many series per Python call (``fitting.map_series``).
@@ -110,10 +114,22 @@ def forecast_ar(y: np.ndarray, coef: np.ndarray, lags: Sequence[int], steps: int
     return np.asarray(out), width
 
 
+def choose_model(y: np.ndarray, cfg: ArimaConfig):
+    """As ``fit_seasonal``, or repeating the last season where that would have served better of late."""
+    s, known = cfg.season, y[:-cfg.horizon]
+    if len(known) >= s:
+        coef, sigma, lags, *_ = fit_seasonal(known, cfg)
+        fitted, _ = forecast_ar(known, coef, lags, cfg.horizon, sigma, cfg.z)
+        actual = y[-cfg.horizon:]
+        if np.sum((actual - np.resize(known[-s:], cfg.horizon)) ** 2) < np.sum((actual - fitted) ** 2):
+            return np.array([0.0, 1.0]), float(np.sqrt(np.mean((y[s:] - y[:-s]) ** 2))), [s], 1, [], []
+    return fit_seasonal(y, cfg)
+
+
 def _series_rows(keys, cfg: ArimaConfig):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf["y"].to_numpy(dtype=float)
-        coef, sigma, used, d_seasonal, phi, fitted = fit_seasonal(y, cfg)
+        coef, sigma, used, d_seasonal, phi, fitted = choose_model(y, cfg)
         yhat, w = forecast_ar(y, coef, used, cfg.horizon, sigma, cfg.z)
         last = pd.Timestamp(pdf["ds"].iloc[-1])
         out = pd.DataFrame({

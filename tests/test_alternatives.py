@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercast.forecast import backtest as BT
-from ordercast.forecast.arima import ArimaConfig, arima_forecast, fit_ar
+from ordercast.forecast.arima import ArimaConfig, arima_forecast, choose_model, fit_ar, fit_seasonal, forecast_ar
 from ordercast.forecast.calendar import calendar_forecast
 from ordercast.forecast.fitting import fit_models, forecast
 from ordercast.forecast.global_model import global_forecast
@@ -37,6 +37,18 @@ def test_arima_recovers_a_planted_ar1(spark):
     assert out[-1].yhat == pytest.approx(10.0, abs=0.5)          # reverts to the mean
 
 
+def test_a_series_that_fell_silent_stays_silent():
+    cfg = ArimaConfig(horizon=500)
+    silent = np.concatenate([ar1(3000), np.zeros(1000)])
+    coef, sigma, lags, d_seasonal, phi, fitted = choose_model(silent, cfg)
+    yhat, width = forecast_ar(silent, coef, lags, cfg.horizon, sigma, cfg.z)
+    assert cfg.spec(d_seasonal, fitted) == "ARIMA(0,0,0)(0,1,0)[168]" and phi == []
+    assert (yhat == 0).all() and (width > 0).all()
+    # without such a change, or with too little history to judge by, the fitted model stays
+    for y in (ar1(4000), ar1(600)):
+        assert choose_model(y, cfg)[1:4] == fit_seasonal(y, cfg)[1:4]
+
+
 def seasonal(spark, n_hours=24 * 7 * 12, seed=5):
     rng = np.random.default_rng(seed)
     h = np.arange(n_hours)
