@@ -1,12 +1,13 @@
-"""Scoring model rows against a frame of (series, ds) rows, inside the JVM.
+"""Scoring model rows against a frame of (series, ds) rows.
 
 A model row carries ``t_start, t_span_seconds, y_scale, k, m, sigma_obs``,
 the arrays ``changepoints, delta, beta, feature_names`` and ``seasons``.
 Feature names are ``<season>_<sin|cos>_<n>`` or ``holiday_<name>``; the
-season's period comes from ``seasons``.  Each model is first compiled into an
-array of feature specs (period, harmonic, sin or cos, holiday, coefficient),
-then every frame row evaluates ``g`` and ``X.beta`` with higher-order array
-functions — no Python worker is involved.
+season's period comes from ``seasons``.  Each model is first compiled into
+arrays of waves (period, harmonic, sin or cos, coefficient) and of holiday
+effects.  The waves and slope changes, over 100 for each hour of a full model,
+are summed in Arrow batches, the rest are Spark expressions; rows of models
+that have neither never reach a Python worker.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.holidays import with_holidays
 from ..functions.timecols import add_hours, epoch_days, hour_sequence, seconds_between
@@ -33,7 +37,7 @@ def compile_features(models: DataFrame) -> DataFrame:
     def spec(name, b):
         is_hol = name.startswith("holiday_")
         season = F.regexp_extract(name, _NAME_RE, 1)
-        period = F.filter("seasons", lambda s: s["name"] == season)[0]["period_days"]
+        period = F.get(F.filter("seasons", lambda s: s["name"] == season), 0)["period_days"]
         return F.struct(
             F.when(is_hol, F.lit(None)).otherwise(season).alias("season"),
             F.when(is_hol, F.lit(None)).otherwise(period).alias("period"),
@@ -45,51 +49,55 @@ def compile_features(models: DataFrame) -> DataFrame:
     return models.withColumn("_feat", F.zip_with("feature_names", "beta", spec))
 
 
-def _feature_value(f: Column, d: Column, holidays: Column) -> Column:
-    angle = F.lit(2.0 * math.pi) * f["n"] * d / f["period"]
-    return (F.when(f["holiday"].isNotNull(),
-                   F.when(F.array_contains(holidays, f["holiday"]), F.lit(1.0)).otherwise(F.lit(0.0)))
-            .when(f["is_sin"], F.sin(angle))
-            .otherwise(F.cos(angle)))
+def _waves(season: str | None = None) -> Column:
+    """The sines and cosines among the compiled features, of one season or of all."""
+    def wanted(f):
+        return f["holiday"].isNull() if season is None else f["season"] == F.lit(season)
 
+    return F.transform(F.filter("_feat", wanted),
+                       lambda f: F.struct(f["period"].alias("period"), f["n"].alias("n"),
+                                          f["is_sin"].alias("is_sin"), f["beta"].alias("beta")))
 
-def seasonal_sum(season: str | None = None, holidays_only: bool = False) -> Column:
-    """``X.beta`` restricted to one season, to holidays, or over all features.
 
-    Models whose coefficients are all zero (a level or a trend only) skip the
-    feature evaluation entirely.
-    """
-    return F.when(~F.col("_any_beta"), F.lit(0.0)).otherwise(_generic_sum(season, holidays_only))
+@F.arrow_udf(T.DoubleType())
+def wave_sum(days: pa.Array, waves: pa.Array) -> pa.Array:
+    """Sum of each row's ``waves`` at its time in epoch days; NULL if a wave lacks its period or coefficient."""
+    sizes = waves.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    terms = waves.flatten()
+    period, n, is_sin, beta = (terms.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+    row = np.repeat(np.arange(len(days)), sizes)
+    angle = 2.0 * math.pi * n * days.to_numpy(zero_copy_only=False)[row] / period
+    is_sin = is_sin.astype(bool)
+    value = np.sin(angle, where=is_sin, out=np.empty(len(angle)))
+    np.cos(angle, where=~is_sin, out=value)
+    return pa.array(np.bincount(row, beta * value, len(days)), from_pandas=True)
 
 
-def _generic_sum(season: str | None, holidays_only: bool) -> Column:
-    d = F.col("_d")
-    hol = F.col("_holidays")
+@F.arrow_udf(T.DoubleType())
+def bend_sum(t: pa.Array, changepoints: pa.Array, delta: pa.Array) -> pa.Array:
+    """What the slope changes before each row's scaled time ``t`` have added to its trend by then."""
+    sizes = delta.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(t)), sizes)
+    since = t.to_numpy(zero_copy_only=False)[row] - changepoints.flatten().to_numpy(zero_copy_only=False)
+    added = delta.flatten().to_numpy(zero_copy_only=False) * np.maximum(since, 0.0)
+    return pa.array(np.bincount(row, added, len(t)), from_pandas=True)
 
-    def keep(f):
-        if holidays_only:
-            return f["holiday"].isNotNull()
-        if season is not None:
-            return f["season"] == F.lit(season)
-        return F.lit(True)
 
-    return F.aggregate(
-        F.col("_feat"), F.lit(0.0),
-        lambda acc, f: acc + F.when(keep(f), f["beta"] * _feature_value(f, d, hol)).otherwise(F.lit(0.0)))
+def holiday_sum() -> Column:
+    """Sum of the coefficients of the row's holidays; most days have none."""
+    total = F.aggregate(
+        "_holiday_betas", F.lit(0.0),
+        lambda acc, f: acc + F.when(F.array_contains("_holidays", f["holiday"]), f["beta"]).otherwise(F.lit(0.0)))
+    return F.when(F.col("_holiday_betas").isNull() | (F.size("_holidays") == 0), F.lit(0.0)).otherwise(total)
 
 
 def trend() -> Column:
     """``g(t)`` for the frame row's ``_t``.
 
     With a saturating trend (``cap`` set, in scaled units) the result is
-    ``floor + (cap - floor) * sigmoid(g)``.  Models without slope changes
-    skip the changepoint sum.
+    ``floor + (cap - floor) * sigmoid(g)``.
     """
-    t = F.col("_t")
-    hinge = F.aggregate(
-        F.zip_with("changepoints", "delta", lambda c, dl: dl * F.greatest(t - c, F.lit(0.0))),
-        F.lit(0.0), lambda acc, x: acc + x)
-    g = F.col("k") * t + F.col("m") + F.when(F.col("_any_delta"), hinge).otherwise(F.lit(0.0))
+    g = F.col("k") * F.col("_t") + F.col("m") + F.col("_bends")
     logistic = F.col("floor") + (F.col("cap") - F.col("floor")) / (F.lit(1.0) + F.exp(-g))
     return F.when(F.col("cap").isNull(), g).otherwise(logistic)
 
@@ -124,8 +132,6 @@ def model_side(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_model = [
         n_cp.alias("_S"),
         F.coalesce(mean_abs_delta, F.lit(0.0)).alias("_b"),
-        F.coalesce(F.exists("beta", lambda x: x != 0), F.lit(False)).alias("_any_beta"),
-        F.coalesce(F.exists("delta", lambda x: x != 0), F.lit(False)).alias("_any_delta"),
     ]
     last = (F.col("t_last") if "t_last" in models.columns
             else F.timestamp_add("SECOND", F.col("t_span_seconds"), F.col("t_start")))
@@ -137,33 +143,37 @@ def model_side(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     return mod.select(*keys, *scalars,
                       F.when(any_delta, F.col("changepoints")).alias("changepoints"),
                       F.when(any_delta, F.col("delta")).alias("delta"),
-                      F.when(any_beta, F.col("_feat")).alias("_feat"),
-                      *has, *per_model, last.alias("_last"))
+                      F.when(any_beta, _waves()).alias("_waves"),
+                      *(F.when(any_beta, _waves(s)).alias(f"_waves_{s}") for s in SEASON_NAMES),
+                      F.when(any_beta, F.filter("_feat", lambda f: f["holiday"].isNotNull())).alias("_holiday_betas"),
+                      (any_beta | any_delta).alias("_any_terms"), *has, *per_model, last.alias("_last"))
 
 
-def _decorate(rows: DataFrame) -> DataFrame:
-    """Add scaled time ``_t``, epoch days ``_d`` and the day's holidays.
+def _decorate(rows: DataFrame, waves: Sequence[str]) -> DataFrame:
+    """Add scaled time ``_t`` and the sums ``_bends``, ``_holiday_sum`` and, under its own name, of each of the ``waves``.
 
-    Only rows of models with coefficients need the holidays; the others skip
-    the calendar join.
+    Only rows of models with coefficients or slope changes need the sums; the
+    others skip the calendar join and the Python workers.
     """
     rows = rows.withColumn("_t", seconds_between("t_start", "ds") / F.col("t_span_seconds").cast("double"))
-    rows = rows.withColumn("_d", epoch_days("ds"))
-    need = with_holidays(rows.where(F.col("_any_beta")), "ds", out="_holidays")
-    rest = rows.where(~F.col("_any_beta")).withColumn("_holidays", F.array().cast("array<string>"))
+    need = with_holidays(rows.where("_any_terms"), "ds", out="_holidays")
+    sums = {w: wave_sum(epoch_days("ds"), F.col(w)) for w in waves}
+    sums |= {"_bends": bend_sum("_t", "changepoints", "delta"), "_holiday_sum": holiday_sum()}
+    need = need.withColumns(sums).drop("_holidays")
+    rest = rows.where("not _any_terms").withColumns({w: F.lit(0.0) for w in [*waves, "_bends", "_holiday_sum"]})
     return need.unionByName(rest)
 
 
-def prepare(frame: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join frame rows to their model and add ``_t``, ``_d`` and ``_holidays``.
+def prepare(frame: DataFrame, models: DataFrame, keys: Sequence[str], waves: Sequence[str]) -> DataFrame:
+    """Join frame rows to their model and add what ``_decorate`` adds.
 
     The join is on the series keys; Catalyst broadcasts the model table when
     its measured size allows and shuffles it otherwise.
     """
-    return _decorate(frame.join(model_side(models, keys), list(keys), "inner"))
+    return _decorate(frame.join(model_side(models, keys), list(keys), "inner"), waves)
 
 
-def _horizon_rows(models: DataFrame, keys: Sequence[str], periods: int) -> DataFrame:
+def _horizon_rows(models: DataFrame, keys: Sequence[str], periods: int, waves: Sequence[str]) -> DataFrame:
     """Model rows expanded in place to every hour they cover (no join).
 
     The model table is small, so adaptive execution would pack it into one
@@ -172,7 +182,7 @@ def _horizon_rows(models: DataFrame, keys: Sequence[str], periods: int) -> DataF
     """
     end = add_hours(F.timestamp_add("SECOND", F.col("t_span_seconds"), F.col("t_start")), periods)
     rows = _spread(models, keys).withColumn("ds", F.explode(hour_sequence("t_start", end)))
-    return _decorate(rows)
+    return _decorate(rows, waves)
 
 
 def _spread(models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -198,11 +208,11 @@ def score_after_last(models: DataFrame, keys: Sequence[str] = ("tp_code",), peri
         "ds", F.explode(F.sequence(F.timestamp_add("HOUR", F.lit(1), F.col("_last")),
                                    F.timestamp_add("HOUR", F.lit(periods), F.col("_last")),
                                    F.expr("INTERVAL 1 HOUR"))))
-    return _score_rows(_decorate(rows), keys, [], z)
+    return _score_rows(_decorate(rows, ["_waves"]), keys, [], z)
 
 
 def _score_rows(j: DataFrame, keys: list[str], extra: list[str], z: float) -> DataFrame:
-    j = j.withColumn("_g", trend()).withColumn("_xb", seasonal_sum())
+    j = j.withColumn("_g", trend()).withColumn("_xb", F.col("_waves") + F.col("_holiday_sum"))
     yhat = F.col("y_scale") * F.col("_g") * (F.lit(1.0) + F.col("_xb"))
     j = j.withColumn("yhat", yhat).withColumn("_w", half_width(z))
     return j.select(*keys, "ds", *extra, "yhat",
@@ -218,14 +228,18 @@ def score(frame: DataFrame, models: DataFrame, keys: Sequence[str] = ("tp_code",
     """
     keys = list(keys)
     extra = [c for c in frame.columns if c not in keys + ["ds"]]
-    return _score_rows(prepare(frame, models, keys), keys, extra, z)
+    return _score_rows(prepare(frame, models, keys, ["_waves"]), keys, extra, z)
 
 
 def score_history_and_horizon(models: DataFrame, keys: Sequence[str] = ("tp_code",), periods: int = 500,
                               z: float = Z_70) -> DataFrame:
     """Score every hour from ``t_start`` to ``t_start + t_span + periods`` hours of each model."""
     keys = list(keys)
-    return _score_rows(_horizon_rows(models, keys, periods), keys, [], z)
+    return _score_rows(_horizon_rows(models, keys, periods, ["_waves"]), keys, [], z)
+
+
+def _season_waves(seasons: Sequence[str]) -> list[str]:
+    return [f"_waves_{s}" for s in seasons]
 
 
 def _component_rows(j: DataFrame, keys: list[str], seasons: Sequence[str]) -> DataFrame:
@@ -233,8 +247,8 @@ def _component_rows(j: DataFrame, keys: list[str], seasons: Sequence[str]) -> Da
     scale = F.col("y_scale") * F.col("_g")
     cols = [scale.alias("trend")]
     for s in seasons:
-        cols.append(F.when(F.col(f"_has_{s}"), scale * seasonal_sum(season=s)).alias(s))
-    cols.append((scale * seasonal_sum(holidays_only=True)).alias("holidays"))
+        cols.append(F.when(F.col(f"_has_{s}"), scale * F.col(f"_waves_{s}")).alias(s))
+    cols.append((scale * F.col("_holiday_sum")).alias("holidays"))
     return j.select(*keys, "ds", *cols)
 
 
@@ -245,14 +259,14 @@ def components(frame: DataFrame, models: DataFrame, keys: Sequence[str] = ("tp_c
     A season the model does not have is NULL.
     """
     keys = list(keys)
-    return _component_rows(prepare(frame, models, keys), keys, seasons)
+    return _component_rows(prepare(frame, models, keys, _season_waves(seasons)), keys, seasons)
 
 
 def components_history_and_horizon(models: DataFrame, keys: Sequence[str] = ("tp_code",),
                                    periods: int = 500, seasons: Sequence[str] = SEASON_NAMES) -> DataFrame:
     """Components over every hour each model covers plus ``periods`` hours."""
     keys = list(keys)
-    return _component_rows(_horizon_rows(models, keys, periods), keys, seasons)
+    return _component_rows(_horizon_rows(models, keys, periods, _season_waves(seasons)), keys, seasons)
 
 
 def history_and_horizon(models: DataFrame, keys: Sequence[str] = ("tp_code",),

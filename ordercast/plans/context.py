@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.partners import partner_hourly_series, partner_lookup
 from ..session import configure, materialize
@@ -37,9 +38,18 @@ class Tables:
     def lookup(self) -> DataFrame:
         return partner_lookup(self.read("partner_ids"), self.read("trading_partners"))
 
-    def partner_series(self) -> DataFrame:
-        """Hourly '940' documents per partner: ``tp_code, ds, y``."""
-        return partner_hourly_series(self.txn(), self.lookup())
+    def partner_series(self, first: Column | None = None, last: Column | None = None) -> DataFrame:
+        """Hourly '940' documents per partner: ``tp_code, ds, y``.
+
+        With ``first`` and ``last`` only documents between these times are
+        read; the hours of both may be counted in part.
+        """
+        txn = self.txn()
+        if first is not None:
+            txn = txn.where(F.col("source_insert_date") >= first)
+        if last is not None:
+            txn = txn.where(F.col("source_insert_date") <= last)
+        return partner_hourly_series(txn, self.lookup())
 
     def stored_partner_series(self) -> DataFrame:
         """The same series stored once, for jobs that read it several times: the log is scanned once."""

@@ -149,9 +149,7 @@ def cross_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy by horizon day of the calendar-average forecaster."""
     series = Tables(spark, data_dir).stored_partner_series()
-    cuts = BT.cutoffs(series)
-    test = BT.folds(series, cuts)
-    pred = BT.calendar_mean_forecast(series, cuts, test)
+    pred = BT.calendar_mean_forecast(series, BT.folds(series, BT.cutoffs(series)))
     return BT.metrics_by_horizon(pred, coverage=False)
 
 

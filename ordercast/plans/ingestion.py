@@ -48,7 +48,9 @@ def dedupe_txn(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored against recounted hourly counts where they disagree."""
     t = Tables(spark, data_dir)
-    return I.reconcile_rollup(t.stats(), TX.hourly_counts(t.txn()))
+    # hours from the mark on are not compared, so their documents need not be counted
+    mark = t.stats().select(F.max("ds")).scalar()
+    return I.reconcile_rollup(t.stats(), TX.hourly_counts(t.txn().where(F.col("source_insert_date") < mark)))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

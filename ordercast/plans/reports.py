@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..forecast import scoring as SC
 from ..forecast.store import load_models, save_models
+from ..functions.timecols import add_days
 from ..operators import evaluation as E
 from ..operators import segments as SG
 from ..session import stable_path
@@ -79,8 +80,10 @@ def recent_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_timeline(spark: SparkSession, data_dir: str, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
     """Chart rows within 100 days of ``as_of``: forecast, actuals and band."""
-    t = Tables(spark, data_dir)
-    return E.forecast_timeline(score_saved_models(spark, data_dir), t.partner_series(), as_of)
+    now = F.lit(as_of).cast("timestamp_ntz")
+    # a day more on both sides keeps the hours at the edges whole
+    actuals = Tables(spark, data_dir).partner_series(add_days(now, -101), add_days(now, 101))
+    return E.forecast_timeline(score_saved_models(spark, data_dir), actuals, as_of)
 
 
 def publish_predictions(spark: SparkSession, data_dir: str, table_path: str | None = None,

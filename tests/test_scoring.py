@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 import pytest
@@ -35,6 +36,31 @@ def test_fixed_coefficient_model(spark):
         assert out[ds].yhat - out[ds].yhat_lower == pytest.approx(w, abs=1e-4)
 
 
+def test_sums_equal_adding_term_by_term(spark):
+    """Waves, slope changes and holidays of one model, of one with a level only, and of one that lacks a period."""
+    names = [f"{s}_{f}_{n}" for s in ("daily", "weekly") for n in (1, 2, 3) for f in ("sin", "cos")] + ["holiday_Christmas Day"]
+    beta = [0.1 * (-1) ** k / (k + 1) for k in range(len(names))]
+    full = list(model_row(beta=beta, names=names))
+    full[10:12] = [0.2, 0.4, 0.9], [0.3, -0.2, 0.1]
+    full[14] = [("daily", 1.0, 3), ("weekly", 7.0, 3)]
+    level = model_row(2, tp="Q", k=0.0, delta=(0.0,), beta=(0.0, 0.0))
+    broken = list(model_row(3, tp="R"))
+    broken[14] = []
+    hours = [datetime(2023, 12, 24, 5) + timedelta(hours=7 * k) for k in range(60)]
+    frame = spark.createDataFrame([(tp, ds) for tp in "PQR" for ds in hours], "tp_code string, ds timestamp_ntz")
+    found = {(r.tp_code, r.ds): r.yhat for r in SC.score(frame, spark.createDataFrame([full, level, broken], SAVED_MODELS_SCHEMA)).collect()}
+    assert len(found) == 180
+    for ds in hours:
+        days, t = (ds - datetime(1970, 1, 1)) / timedelta(days=1), (ds - datetime(2024, 1, 1)) / timedelta(days=10)
+        effect = beta[-1] if (ds.month, ds.day) == (12, 25) else 0.0
+        for name, b in zip(names[:-1], beta, strict=False):
+            season, wave, n = name.split("_")
+            effect += b * getattr(math, wave)(2 * math.pi * int(n) * days / (1 if season == "daily" else 7))
+        trend = 0.2 * t + 0.5 + sum(d * max(t - c, 0) for c, d in zip(full[10], full[11], strict=True))
+        assert found["P", ds] == pytest.approx(100 * trend * (1 + effect), abs=1e-7)
+        assert found["Q", ds] == 50 and found["R", ds] is None
+
+
 def test_components_add_up_to_yhat(spark):
     models = spark.createDataFrame([model_row()], SAVED_MODELS_SCHEMA)
     yhat = {r.ds: r.yhat for r in SC.score_history_and_horizon(models, periods=24).collect()}
