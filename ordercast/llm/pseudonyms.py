op7_pseudonyms: check once where a value can start

Symptom: Replacing personal data takes 1337 CPU seconds per GB of documents (0.51 GB), though few texts hold any.
Evidence: Searching with the joined pattern takes most of the time; it tried some twenty alternatives at every letter of a text.
Fix: What all alternatives demand, a start outside a word and for all but e-mail addresses a capital, digit, plus or bracket, now stands once before them; the values found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 970 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 79 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8456 -> 1153 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 218 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 455 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,7 +28,9 @@ COUNTRIES = ("AD AE AL AT AZ BA BE BG BH BR BY CH CR CY CZ DE DK DO EE EG ES FI
 #: Bank account numbers; after a space, only a group with a digit belongs to one, except for the first.
 IBAN = (rf"(?<!\w)(?:{'|'.join(COUNTRIES)})\d{{2}}(?:[A-Z0-9]{{11,30}}"
         r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?!\w)")
-ANY = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, IBAN, CARD, PHONE, NATIONAL])
+#: No value starts inside a word, and only e-mail addresses start with a small letter.  Saying so once, ahead of the
+#: alternatives, spares trying each of them at every letter of a text.
+ANY = rf"(?<!\w)(?:{EMAIL}|(?=[A-Z\d+(])(?:{'|'.join([ADDRESS, DATE, SOCIAL, IBAN, CARD, PHONE, NATIONAL])}))"
 #: Days of the 400 years from this date on, after which the calendar repeats: 189 * 773.
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 

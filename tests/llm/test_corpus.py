@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ordercast.llm import pseudonyms
 from ordercast.llm.decontamination import find_benchmark_items
 from ordercast.llm.mixing import mix_sources, quotas, route
 from ordercast.llm.pseudonyms import DAY_FACTORS, luhn_sum, permute, permute_digits, pseudonymize
@@ -132,6 +134,22 @@ def test_pseudonyms_of_national_layouts(spark):
         assert int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1
 
 
+def test_joined_pattern_finds_what_its_parts_find(spark):
+    # invented personal data, cut up and joined at random so that values touch words, marks and each other
+    pieces = ["ana.b@mail.example.com", "10.20.30.40", "1987-06-05", "3/14/1985", "14.03.1985", "March 14, 1985", "14 Mar 1985",
+              "078-05-1120", "4111 1111 1111 1111", "+1 (212) 555-0100", "(212) 555-0100", "415-555-0132", "020 7946 0958",
+              "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "word", "Word", "é", "_", "%", "@", "+", "-", ".", "/", "(", "1", "\n"]
+    pick = random.Random(1)
+    texts = ["".join(pick.choice(pieces)[pick.choice([0, 0, 0, 1]):] + pick.choice(["", " ", " "]) for _ in range(12)) for _ in range(3000)]
+    kinds = [getattr(pseudonyms, kind) for kind in "EMAIL ADDRESS DATE SOCIAL IBAN CARD PHONE NATIONAL".split()]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    joined, parts = (F.regexp_extract_all("text", F.lit(pattern), F.lit(0)) for pattern in (pseudonyms.ANY, "|".join(kinds)))
+    assert docs.where(F.size(parts) > 1).count() > 1000
+    assert docs.where(joined != parts).isEmpty()
+    # letters inside words are passed over by one check, before any alternative is tried
+    assert pseudonyms.ANY.startswith(r"(?<!\w)(?:") and pseudonyms.ANY.endswith("))")
+
+
 def test_pipeline_stages_pass_on_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
