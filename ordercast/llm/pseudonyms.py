op7_pseudonyms: compute a stand-in's digits once, not for each letter

Symptom: After the search became cheaper, replacing personal data still took 625 CPU seconds per GB of documents (0.51 GB).
Evidence: One value cost some 15 ms of CPU: the function that puts new digits in place, and the check digit's sum, computed the whole keyed permutation again for every letter.
Fix: New digits are now the start or the input of these folds, and what all rounds of the permutation share is handed on; both are computed once for each use. Stand-ins are the same for the same key.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 970 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 79 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8456 -> 1153 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 218 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 455 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -40,18 +40,22 @@ def permute(value: Column, factors: tuple[Column, Column], key: str, kind: str)
 
     An alternating Feistel network over mixed radices: the number is split into two digits, and
     each round adds a keyed hash of one to the other.  It maps the range onto itself exactly, so
-    nothing has to be tried again and different values stay different.
+    nothing has to be tried again and different values stay different.  What all rounds share is
+    handed from one to the next, as an expression used in a round is computed again in each.
     """
     big, small = (F.lit(x).cast("long") if isinstance(x, int) else x.cast("long") for x in factors)
 
     def turn(pair: Column, k: Column) -> Column:
-        mark = F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind), big, small, k, pair["b"]), 256)
+        mark = F.sha2(F.concat_ws(":", pair["name"], k, pair["b"]), 256)
         added = F.conv(F.substring(mark, 1, 12), 16, 10).cast("long")
-        size = F.when(k % 2 == 0, big).otherwise(small)
-        return F.struct(pair["b"].alias("a"), F.pmod(pair["a"] + added, size).alias("b"))
+        size = F.when(k % 2 == 0, pair["big"]).otherwise(pair["small"])
+        return F.struct(pair["b"].alias("a"), F.pmod(pair["a"] + added, size).alias("b"), pair["big"].alias("big"),
+                        pair["small"].alias("small"), pair["name"].alias("name"))
 
-    start = F.struct(F.call_function("div", value, small).alias("a"), F.pmod(value, small).alias("b"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda pair: pair["a"] * small + pair["b"])
+    name = F.concat_ws(":", F.lit(key), F.lit(kind), big, small)
+    start = F.struct(F.call_function("div", value, small).alias("a"), F.pmod(value, small).alias("b"), big.alias("big"),
+                     small.alias("small"), name.alias("name"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda pair: pair["a"] * pair["small"] + pair["b"])
 
 
 def permute_digits(digits: Column, key: str, kind: str) -> Column:
@@ -64,22 +68,24 @@ def permute_digits(digits: Column, key: str, kind: str) -> Column:
 
 def with_digits(text: Column, digits: Column) -> Column:
     """``text`` with its digits replaced, in order, by ``digits``; everything else stays."""
-    def place(k: Column) -> Column:
-        letter = F.substring(text, k, 1)
-        before = F.length(F.regexp_replace(F.substring(text, F.lit(1), k), r"\D", ""))
-        return F.when(letter.rlike(r"\d"), F.substring(digits, before, 1)).otherwise(letter)
+    def place(state: Column, letter: Column) -> Column:
+        is_digit = letter.rlike(r"\d")
+        return F.struct(F.concat(state["done"], F.when(is_digit, F.substring(state["left"], 1, 1)).otherwise(letter)).alias("done"),
+                        F.when(is_digit, F.substring(state["left"], 2, 99)).otherwise(state["left"]).alias("left"))
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), place), "")
+    # the digits are the start of a fold, so that they are computed once and not for each letter
+    start = F.struct(F.lit("").alias("done"), F.coalesce(digits, F.lit("")).alias("left"))
+    return F.aggregate(F.split(text, ""), start, place, lambda state: state["done"])
 
 
 def luhn_sum(digits: Column, first_doubled: int) -> Column:
     """Weighted digit sum from the right; ``first_doubled`` is 1 or 2, the first place that counts twice."""
-    def add(total: Column, k: Column) -> Column:
-        digit = F.substring(digits, -k, 1).cast("int")
+    def weighted(letter: Column, k: Column) -> Column:
+        digit = letter.cast("int")
         twice = F.when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
-        return total + F.when((k + first_doubled) % 2 == 0, twice).otherwise(digit)
+        return F.when((k + 1 + first_doubled) % 2 == 0, twice).otherwise(digit)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda total, x: total + x)
 
 
 def date_layout(found: Column) -> Column:

@@ -13,7 +13,7 @@ import corpus_pipeline
 from ordercast.llm import pseudonyms
 from ordercast.llm.decontamination import find_benchmark_items
 from ordercast.llm.mixing import mix_sources, quotas, route
-from ordercast.llm.pseudonyms import DAY_FACTORS, luhn_sum, permute, permute_digits, pseudonymize
+from ordercast.llm.pseudonyms import DAY_FACTORS, luhn_sum, permute, permute_digits, pseudonymize, with_digits
 
 
 def test_quotas_share_what_full_sources_cannot_take():
@@ -134,6 +134,15 @@ def test_pseudonyms_of_national_layouts(spark):
         assert int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1
 
 
+def test_digits_are_computed_once_for_all_letters(spark):
+    # digits drawn at random are all the same, unless they are drawn again for single letters
+    digits = F.when(F.rand(1) < 0.5, "0" * 16).otherwise("9" * 16)
+    made = spark.range(50).select(with_digits(F.lit("1234 5678-1234 5678"), digits).alias("text"), luhn_sum(digits, 2).alias("total"))
+    rows = made.collect()
+    assert {row["text"] for row in rows} == {"0000 0000-0000 0000", "9999 9999-9999 9999"}
+    assert {row["total"] for row in rows} == {0, 144}
+
+
 def test_joined_pattern_finds_what_its_parts_find(spark):
     # invented personal data, cut up and joined at random so that values touch words, marks and each other
     pieces = ["ana.b@mail.example.com", "10.20.30.40", "1987-06-05", "3/14/1985", "14.03.1985", "March 14, 1985", "14 Mar 1985",
