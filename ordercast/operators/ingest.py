mirror_raw_txn: append new rows without storing them twice

Symptom: Bringing the mirror up to date reads 11,644,768 rows to return 2,309,437 (0.10 GB of input).
Evidence: All new rows were first stored in a folder of their own, then read back and written again into the mirror; that second copy took 7 and 11 task seconds in two runs.
Fix: New rows go straight into the mirror. Whether there are any is known from the digests compared before, and the rows of a run are found by their copied_at.
Effect: at 1 GB of input CPU 739 -> 782 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 3671 -> 3025 s, shuffle 22.96 -> 22.96 GB, spill 0.00 -> 0.00 GB, read 30.70 -> 21.45 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 892 -> 693 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -187,16 +187,24 @@ def create_mirror(rows: DataFrame, path: str, cols: Sequence[str] = TXN_COLUMNS)
     with_digest(rows.select(*cols, "copied_at"), cols).dropDuplicates(DIGEST).write.parquet(path)
 
 
-def new_rows(source: DataFrame, target: DataFrame, cols: Sequence[str] = TXN_COLUMNS) -> DataFrame:
-    """Distinct rows of ``source`` with no equal row in ``target`` (NULL equals NULL), and their digests.
+def missing_digests(source: DataFrame, target: DataFrame, cols: Sequence[str] = TXN_COLUMNS) -> DataFrame:
+    """Digests of the rows of ``source`` with no equal row in ``target`` (NULL equals NULL), stored once.
 
-    Only the digests of both sides are shuffled and compared, those that a mirror has stored as they
-    are; then just the missing rows are taken from the source.
+    Only the digests of both sides are shuffled and compared, those that a mirror has stored as they are.
     """
-    source = with_digest(source.select(*cols), cols)
     held = target if set(DIGEST) <= set(target.columns) else with_digest(target, cols)
-    missing = source.select(*DIGEST).distinct().join(held.select(*DIGEST), DIGEST, "left_anti")
-    return source.join(materialize(missing, "missing_rows"), DIGEST, "left_semi").dropDuplicates(DIGEST)
+    found = with_digest(source.select(*cols), cols).select(*DIGEST).distinct()
+    return materialize(found.join(held.select(*DIGEST), DIGEST, "left_anti"), "missing_rows")
+
+
+def rows_of(source: DataFrame, digests: DataFrame, cols: Sequence[str] = TXN_COLUMNS) -> DataFrame:
+    """The rows of ``source`` that ``digests`` stand for, equal rows once, and their digests."""
+    return with_digest(source.select(*cols), cols).join(digests, DIGEST, "left_semi").dropDuplicates(DIGEST)
+
+
+def new_rows(source: DataFrame, target: DataFrame, cols: Sequence[str] = TXN_COLUMNS) -> DataFrame:
+    """Distinct rows of ``source`` with no equal row in ``target`` (NULL equals NULL), and their digests."""
+    return rows_of(source, missing_digests(source, target, cols), cols)
 
 
 def sync_raw_mirror(spark: SparkSession, source: DataFrame, path: str,
@@ -205,15 +213,20 @@ def sync_raw_mirror(spark: SparkSession, source: DataFrame, path: str,
 
     Late rows are found however old they are.  New rows are stamped with ``copied_at``.  Existing
     mirror rows are never rewritten; a rerun, or a restart after a failed run, copies only what is
-    still missing, and writes nothing if that is nothing.  Returns the rows appended in this run.
+    still missing, and writes nothing if that is nothing.  Returns the rows appended in this run,
+    which their ``copied_at`` tells from all others.
     """
-    exists = path_exists(spark, path)
-    fresh = (new_rows(source, spark.read.parquet(path), cols) if exists
-             else with_digest(source.select(*cols), cols).dropDuplicates(DIGEST))
-    staged = materialize(fresh.withColumn("copied_at", F.localtimestamp()), "mirror_stage")
-    if not exists or not staged.isEmpty():
-        staged.write.mode("append").parquet(path)
-    return staged.drop(*DIGEST)
+    now = spark.range(1).select(F.localtimestamp().cast("string")).first()[0]
+    stamp = F.lit(now).cast("timestamp_ntz")
+    if path_exists(spark, path):
+        missing = missing_digests(source, spark.read.parquet(path), cols)
+        fresh = None if missing.isEmpty() else rows_of(source, missing, cols)
+    else:
+        fresh = with_digest(source.select(*cols), cols).dropDuplicates(DIGEST)
+    if fresh is not None:
+        fresh.withColumn("copied_at", stamp).write.mode("append").parquet(path)
+    schema = source.select(*cols, stamp.alias("copied_at")).schema
+    return spark.read.schema(schema).parquet(path).where(F.col("copied_at") == stamp)
 
 
 def missed_by_mark(source: DataFrame, mirror: DataFrame, ts: str = "source_insert_date") -> DataFrame:

@@ -82,6 +82,20 @@ def test_mirror_keeps_every_row_once(spark, scratch):
     assert stamped == 0
 
 
+def test_mirror_sync_stores_new_rows_only_in_the_mirror(spark, scratch):
+    path = os.path.join(scratch, "mirror-" + uuid.uuid4().hex)
+    odd = log(spark, BATCH1 + BATCH1).withColumns({"receiver": F.lit(None).cast("string"), "source_insert_date": F.when(
+        F.col("txn_id") > 1, F.col("source_insert_date"))})
+    first = I.sync_raw_mirror(spark, odd, path)
+    n = first.count()
+    second = I.sync_raw_mirror(spark, odd.unionByName(log(spark, BATCH2)), path)
+    third = I.sync_raw_mirror(spark, odd, path)
+    # what a run has appended stays the same when later runs append more, and is read from the mirror itself
+    assert [rows.count() for rows in (first, second, third)] == [odd.distinct().count(), len(BATCH2), 0] and n == first.count()
+    assert all(os.path.dirname(file).endswith(path) for rows in (first, second) for file in rows.inputFiles())
+    assert spark.read.parquet(path).select(*odd.columns).exceptAll(odd.unionByName(log(spark, BATCH2)).distinct()).isEmpty()
+
+
 def test_new_rows_compare_nulls_as_equal(spark):
     base = log(spark, BATCH1).withColumn("receiver", F.lit(None).cast("string"))
     assert I.new_rows(base, base).count() == 0
